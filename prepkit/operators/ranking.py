@@ -55,3 +55,32 @@ def positions_within(df: DataFrame, group: str, order: Sequence[Column], name: s
     first = ranked.groupBy(group).agg(F.min("_gpos").alias("_first"))
     return ranked.join(first, on=[ranked[group].eqNullSafe(first[group])], how="inner") \
         .select(ranked["*"], (F.col("_gpos") - F.col("_first") + 1).alias(name)).drop("_gpos")
+
+
+def average_ranks(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """(value, name): the average 1-based rank of each distinct value, ties sharing the mean
+    of their positions.
+
+    Values are first counted (partial aggregation, so a hot value costs nothing extra), the
+    distinct values are numbered in order with ``global_positions``, and a running sum of
+    counts within each sorted partition plus per-partition totals gives the rows below.
+    """
+    from pyspark.sql import Window
+
+    counted = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    checkpoint_dir(df.sparkSession)
+    tagged = counted.orderBy(F.col(value).asc()) \
+        .withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))) \
+        .checkpoint(eager=True)
+    totals = sorted((r["_pid"], r["s"]) for r in tagged.groupBy("_pid").agg(F.sum("_c").alias("s")).collect())
+    offsets, running = {}, 0
+    for pid, s in totals:
+        offsets[pid] = running
+        running += s
+    if not offsets:
+        return tagged.select(value, F.lit(None).cast("double").alias(name))
+    arr = F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(max(offsets) + 1)])
+    w = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.element_at(arr, F.col("_pid") + 1) + F.coalesce(F.sum("_c").over(w), F.lit(0))
+    return tagged.select(value, (below + (F.col("_c") + 1) / 2.0).alias(name))
