@@ -41,9 +41,11 @@ def bin_by_edges(df: DataFrame, col: str, edges: Sequence[float], right: bool =
     fmt = "({}, {}]" if right else "[{}, {})"
     labels = F.array(*[F.lit(fmt.format(_edge_text(lo), _edge_text(hi))) for lo, hi in zip(edges[:-1], edges[1:])])
     out = df.withColumn(f"{prefix}_index", idx.cast("int"))
-    pos = F.col(f"{prefix}_index") + 1
-    return out.withColumns({f"{prefix}_lower": F.element_at(lowers, pos), f"{prefix}_upper": F.element_at(uppers, pos),
-                            "label": F.element_at(labels, pos)})
+    idx_col = F.col(f"{prefix}_index")
+    pos = idx_col + 1
+    return out.withColumns({f"{prefix}_lower": F.when(idx_col.isNotNull(), F.element_at(lowers, pos)),
+                            f"{prefix}_upper": F.when(idx_col.isNotNull(), F.element_at(uppers, pos)),
+                            "label": F.when(idx_col.isNotNull(), F.element_at(labels, pos))})
 
 
 def in_interval(col: str, lower: float, upper: float, right: bool = True) -> Column:

@@ -13,7 +13,7 @@ from prepkit.functions.columns import null_safe_equal_flag, safe_ratio, years_si
 from prepkit.operators import missing, outliers, profile, relational
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions
-from prepkit.plans.property import property_acquire
+from prepkit.plans.property import ACQUIRED_PROPERTIES_SQL, property_acquire
 from prepkit.sources.tables import read_table
 
 PROPS = "properties_2017"
@@ -190,3 +190,112 @@ def head_rows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("taxvaluedollarcnt").desc_nulls_last(), F.col("id").asc())
     return top.select(F.row_number().over(w).alias("position"), "id", "parcelid", "taxvaluedollarcnt")
 
+
+
+# --- reference SQL (DuckDB) for the tests ------------------------------------------------
+
+_ACQ = "(" + ACQUIRED_PROPERTIES_SQL + ")"
+
+SINGLE_UNIT_HOMES_SQL = """
+SELECT * FROM properties_2017
+WHERE propertylandusetypeid IN (261, 262, 263, 264, 266, 268, 273, 276, 279)
+  AND bedroomcnt > 0 AND bathroomcnt > 0 AND calculatedfinishedsquarefeet > 350
+  AND (unitcnt <= 1 OR unitcnt IS NULL)
+"""
+
+PROPERTY_AGE_SQL = "SELECT id, yearbuilt, CAST(2017 AS DOUBLE) - yearbuilt AS age FROM properties_2017"
+
+SAME_BATHS_SQL = "SELECT id, coalesce(bathroomcnt = calculatedbathnbr, false) AS same_baths FROM properties_2017"
+
+TAX_RATE_SQL = """
+SELECT id,
+       CASE WHEN taxvaluedollarcnt <> 0 THEN taxamount * CAST(100 AS DOUBLE) / taxvaluedollarcnt END AS tax_rate_pct,
+       CASE WHEN taxvaluedollarcnt <> 0 THEN landtaxvaluedollarcnt / taxvaluedollarcnt END AS land_share
+FROM properties_2017
+"""
+
+TOP_VALUE_PARCELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY taxvaluedollarcnt DESC NULLS LAST, id) AS INTEGER) AS position,
+       id, parcelid, taxvaluedollarcnt
+FROM properties_2017 QUALIFY position <= 10
+"""
+
+BEDROOMS_BY_LAND_USE_SQL = """
+SELECT propertylandusetypeid, bedroomcnt, count(*) AS count FROM properties_2017
+WHERE propertylandusetypeid IS NOT NULL AND bedroomcnt IS NOT NULL GROUP BY 1, 2
+"""
+
+COUNTY_MEANS_SQL = f"""
+SELECT fips, count(*) AS rows, avg(taxvaluedollarcnt) AS taxvaluedollarcnt,
+       avg(calculatedfinishedsquarefeet) AS calculatedfinishedsquarefeet,
+       avg(lotsizesquarefeet) AS lotsizesquarefeet, avg(logerror) AS logerror
+FROM {_ACQ} a GROUP BY fips
+"""
+
+MEASURE_QUANTILES_SQL = """
+WITH v AS (
+  SELECT 'taxvaluedollarcnt' AS attribute, taxvaluedollarcnt AS value FROM properties_2017
+  UNION ALL SELECT 'calculatedfinishedsquarefeet', calculatedfinishedsquarefeet FROM properties_2017
+  UNION ALL SELECT 'logerror', logerror FROM predictions_2017)
+SELECT attribute, unnest([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]::DOUBLE[]) AS q,
+       unnest(quantile_cont(value, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])) AS value
+FROM v WHERE value IS NOT NULL GROUP BY attribute
+"""
+
+TAX_VALUE_OUTLIERS_SQL = """
+WITH f AS (SELECT quantile_cont(taxvaluedollarcnt, 0.75)
+                  + 1.5 * (quantile_cont(taxvaluedollarcnt, 0.75) - quantile_cont(taxvaluedollarcnt, 0.25)) AS upper
+           FROM properties_2017)
+SELECT id, parcelid, taxvaluedollarcnt, CAST(upper AS DOUBLE) AS upper FROM properties_2017, f
+WHERE taxvaluedollarcnt > upper
+"""
+
+CODE_FREQUENCIES_SQL = """
+WITH long AS (
+  SELECT 'propertylandusetypeid' AS attribute, CAST(propertylandusetypeid AS VARCHAR) AS value FROM properties_2017
+  UNION ALL SELECT 'propertyzoningdesc', propertyzoningdesc FROM properties_2017
+  UNION ALL SELECT 'fips', CAST(fips AS VARCHAR) FROM properties_2017),
+c AS (SELECT attribute, value, count(*) AS count FROM long GROUP BY attribute, value)
+SELECT attribute, value, count,
+       CAST(row_number() OVER (PARTITION BY attribute ORDER BY count DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+LAND_USE_CODE_TEXTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY propertycountylandusecode) AS INTEGER) AS position, propertycountylandusecode
+FROM (SELECT DISTINCT propertycountylandusecode FROM properties_2017 WHERE propertycountylandusecode IS NOT NULL)
+"""
+
+BEDROOMS_BY_COUNTY_SQL = """
+WITH b AS (SELECT DISTINCT bedroomcnt FROM properties_2017 WHERE bedroomcnt IS NOT NULL AND fips IS NOT NULL),
+     f AS (SELECT DISTINCT fips FROM properties_2017 WHERE bedroomcnt IS NOT NULL AND fips IS NOT NULL),
+     c AS (SELECT bedroomcnt, fips, count(*) AS n FROM properties_2017
+           WHERE bedroomcnt IS NOT NULL AND fips IS NOT NULL GROUP BY 1, 2)
+SELECT b.bedroomcnt, f.fips, coalesce(c.n, 0) AS count
+FROM b CROSS JOIN f LEFT JOIN c ON c.bedroomcnt = b.bedroomcnt AND c.fips = f.fips
+"""
+
+VALUE_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY taxvaluedollarcnt DESC NULLS LAST, id, logerror NULLS LAST) AS position,
+       id, logerror, taxvaluedollarcnt
+FROM {_ACQ} a
+"""
+
+FILLED_PROPERTY_STATS_SQL = """
+WITH s AS (SELECT quantile_cont(lotsizesquarefeet, 0.5) AS lot, quantile_cont(yearbuilt, 0.5) AS yb,
+                  avg(calculatedfinishedsquarefeet) AS area FROM properties_2017)
+SELECT id, coalesce(lotsizesquarefeet, lot) AS lotsizesquarefeet, coalesce(yearbuilt, yb) AS yearbuilt,
+       coalesce(calculatedfinishedsquarefeet, area) AS calculatedfinishedsquarefeet
+FROM properties_2017, s
+"""
+
+TREATED_VALUES_SQL = """
+WITH s AS (SELECT quantile_cont(calculatedfinishedsquarefeet, 0.25) AS q1,
+                  quantile_cont(calculatedfinishedsquarefeet, 0.5) AS med,
+                  quantile_cont(calculatedfinishedsquarefeet, 0.75) AS q3 FROM properties_2017)
+SELECT id, ln(1 + taxvaluedollarcnt) AS log_taxvalue,
+       CASE WHEN calculatedfinishedsquarefeet < q1 - 1.5 * (q3 - q1)
+              OR calculatedfinishedsquarefeet > q3 + 1.5 * (q3 - q1) THEN med
+            ELSE calculatedfinishedsquarefeet END AS area_treated
+FROM properties_2017, s
+"""

@@ -164,3 +164,23 @@ def hierarchical_clusters(spark: SparkSession, base_dir: str, max_leaves: int =
             for n in nodes]
     return spark.createDataFrame(rows, "node_id int, parent_id int, depth int, leaves int, size bigint, sse double, "
                                        "annual_income double, spending_score double")
+
+
+# --- reference SQL (DuckDB) for the tests ------------------------------------------------
+
+YOUNG_SHOPPERS_SQL = "SELECT * FROM mall_customers WHERE age > 0 AND age <= 40"
+
+AGE_BINS_SQL = """
+WITH b AS (SELECT customer_id, age,
+  CASE WHEN age > 0 AND age <= 20 THEN 0 WHEN age > 20 AND age <= 30 THEN 1 WHEN age > 30 AND age <= 40 THEN 2
+       WHEN age > 40 AND age <= 50 THEN 3 WHEN age > 50 AND age <= 60 THEN 4 WHEN age > 60 AND age <= 70 THEN 5 END
+  AS bin_index FROM mall_customers)
+SELECT customer_id, age, CAST(bin_index AS INTEGER) AS bin_index,
+       CASE WHEN bin_index IS NOT NULL THEN CAST(([0, 20, 30, 40, 50, 60])[bin_index + 1] AS DOUBLE) END AS bin_lower,
+       CASE WHEN bin_index IS NOT NULL THEN CAST(([20, 30, 40, 50, 60, 70])[bin_index + 1] AS DOUBLE) END AS bin_upper,
+       CASE WHEN bin_index IS NOT NULL
+            THEN (['(0, 20]', '(20, 30]', '(30, 40]', '(40, 50]', '(50, 60]', '(60, 70]'])[bin_index + 1] END AS label
+FROM b
+"""
+
+CACHED_SHOPPERS_SQL = "SELECT * FROM mall_customers"

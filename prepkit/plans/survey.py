@@ -143,3 +143,115 @@ def knn_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = prepare_survey(_survey(spark, base_dir)).persist()
     out = impute.knn_impute(prepared, "Age", YEAR_COLS, "Respondent")
     return out.select("Respondent", "Age", "imputed", "split")
+
+
+# --- reference SQL (DuckDB) for the tests ------------------------------------------------
+
+PAY_CAPPED_SQL = """
+SELECT Respondent, Comp, CASE WHEN Comp > 1000000 THEN CAST(1000000 AS DOUBLE) ELSE Comp END AS Comp_capped
+FROM dev_survey
+"""
+
+MISSING_FLAGS_SQL = """
+SELECT Respondent, CAST(Comp IS NULL AS INTEGER) AS Comp_missing, CAST(Age IS NULL AS INTEGER) AS Age_missing,
+       CAST(WorkWeekHrs IS NULL AS INTEGER) AS WorkWeekHrs_missing
+FROM dev_survey
+"""
+
+_SURVEY_COLS = ["Respondent", "MainBranch", "Hobbyist", "Age", "Age1stCode", "YearsCode", "YearsCodePro", "Gender",
+                "Country", "EdLevel", "Comp", "WorkWeekHrs", "DevType", "LanguageWorkedWith"]
+
+SURVEY_NULL_COLUMNS_SQL = "WITH c AS (SELECT count(*) AS n, " + ", ".join(
+    f"count(*) - count({c}) AS {c}" for c in _SURVEY_COLS) + " FROM dev_survey) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS attribute, {c} AS null_count, CAST({c} AS DOUBLE) * 100 / n AS pct_null FROM c WHERE {c} > 0"
+    for c in _SURVEY_COLS)
+
+DENSE_ANSWERS_SQL = "SELECT * FROM dev_survey WHERE (" + " + ".join(
+    f"CAST({c} IS NOT NULL AS INTEGER)" for c in _SURVEY_COLS) + ") >= 10"
+
+_YEAR_CASE = """CAST(CASE WHEN {c} = 'Younger than 5 years' THEN 4 WHEN {c} = 'Older than 85' THEN 85
+  WHEN {c} = 'More than 50 years' THEN 50 WHEN {c} = 'Less than 1 year' THEN 0
+  WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END AS BIGINT)"""
+_YEAR_BAD = """({c} IS NOT NULL AND NOT regexp_full_match({c}, '[0-9]+')
+  AND {c} NOT IN ('Younger than 5 years', 'Older than 85', 'More than 50 years', 'Less than 1 year'))"""
+
+RECODED_YEARS_SQL = "SELECT Respondent, " + ", ".join(
+    _YEAR_CASE.format(c=c) + f" AS {c}" for c in YEAR_COLS) + ", coalesce(" + " OR ".join(
+    _YEAR_BAD.format(c=c) for c in YEAR_COLS) + ", false) AS bad FROM dev_survey"
+
+_LONG_ANSWERS = ("SELECT 'Gender' AS attribute, Gender AS value FROM dev_survey UNION ALL "
+                 "SELECT 'Country', Country FROM dev_survey UNION ALL SELECT 'EdLevel', EdLevel FROM dev_survey")
+
+ANSWER_MODES_SQL = f"""
+WITH c AS (SELECT attribute, value, count(*) AS cnt FROM ({_LONG_ANSWERS}) WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT attribute, value, cnt AS count FROM c
+QUALIFY row_number() OVER (PARTITION BY attribute ORDER BY cnt DESC, value) = 1
+"""
+
+MODE_FILLED_SQL = f"""
+WITH m AS ({ANSWER_MODES_SQL})
+SELECT Respondent, coalesce(Gender, (SELECT value FROM m WHERE attribute = 'Gender')) AS Gender,
+       coalesce(Country, (SELECT value FROM m WHERE attribute = 'Country')) AS Country,
+       coalesce(EdLevel, (SELECT value FROM m WHERE attribute = 'EdLevel')) AS EdLevel
+FROM dev_survey
+"""
+
+GENDER_SHARES_SQL = """
+WITH c AS (SELECT Gender, count(*) AS count FROM dev_survey WHERE Gender IS NOT NULL GROUP BY Gender),
+     t AS (SELECT count(*) AS n FROM dev_survey),
+     mm AS (SELECT min(count) AS lo, max(count) AS hi FROM c)
+SELECT Gender, count, CAST(count AS DOUBLE) * 100 / n AS pct,
+       CASE WHEN hi > lo THEN CAST(count - lo AS DOUBLE) / (hi - lo) ELSE 0.0 END AS scaled
+FROM c, t, mm
+"""
+
+PAY_AGE_FENCES_SQL = """
+WITH v AS (SELECT 'Comp' AS attribute, Comp AS value FROM dev_survey UNION ALL SELECT 'Age', Age FROM dev_survey),
+     q AS (SELECT attribute, count(value) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+           FROM v WHERE value IS NOT NULL GROUP BY attribute),
+     k AS (SELECT unnest([1.5, 3.0]::DOUBLE[]) AS k)
+SELECT attribute, k, n, q1, q3, q3 - q1 AS iqr, q1 - k * (q3 - q1) AS lower, q3 + k * (q3 - q1) AS upper FROM q, k
+"""
+
+BELOW_UPPER_FENCES_SQL = """
+WITH f AS (SELECT quantile_cont(Age, 0.75) + 3 * (quantile_cont(Age, 0.75) - quantile_cont(Age, 0.25)) AS ua,
+                  quantile_cont(Comp, 0.75) + 3 * (quantile_cont(Comp, 0.75) - quantile_cont(Comp, 0.25)) AS uc
+           FROM dev_survey)
+SELECT d.* FROM dev_survey d, f WHERE d.Age < f.ua AND d.Comp < f.uc
+"""
+
+_NUMERIC_LONG = ("SELECT 'Age' AS attribute, Age AS value FROM dev_survey UNION ALL SELECT 'Comp', Comp FROM dev_survey "
+                 "UNION ALL SELECT 'WorkWeekHrs', WorkWeekHrs FROM dev_survey")
+
+SURVEY_HISTOGRAMS_SQL = f"""
+WITH v AS (SELECT * FROM ({_NUMERIC_LONG}) WHERE value IS NOT NULL),
+lim AS (SELECT attribute, CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+               CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+        FROM v GROUP BY attribute),
+w AS (SELECT attribute, lo, hi, (hi - lo) / 20 AS width FROM lim),
+g AS (SELECT v.attribute, v.value, w.lo, w.width,
+             least(greatest(CAST(floor((v.value - w.lo) / w.width) AS INTEGER), 0), 19) AS guess
+      FROM v JOIN w USING (attribute)),
+b AS (SELECT attribute, least(greatest(CASE WHEN value < lo + guess * width THEN guess - 1
+                                            WHEN value >= lo + (guess + 1) * width AND guess < 19 THEN guess + 1
+                                            ELSE guess END, 0), 19) AS bin FROM g),
+c AS (SELECT attribute, bin, count(*) AS count FROM b GROUP BY 1, 2),
+grid AS (SELECT attribute, CAST(unnest(range(0, 20)) AS INTEGER) AS bin, lo, hi, width FROM w)
+SELECT grid.attribute, grid.bin, grid.lo + grid.bin * grid.width AS lower,
+       CASE WHEN grid.bin = 19 THEN grid.hi ELSE grid.lo + (grid.bin + 1) * grid.width END AS upper,
+       coalesce(c.count, 0) AS count
+FROM grid LEFT JOIN c ON grid.attribute = c.attribute AND grid.bin = c.bin
+"""
+
+SURVEY_BOXES_SQL = f"""
+WITH v AS (SELECT * FROM ({_NUMERIC_LONG}) WHERE value IS NOT NULL),
+q AS (SELECT attribute, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY attribute),
+j AS (SELECT v.attribute, v.value, q.q1 - 3 * (q.q3 - q.q1) AS lf, q.q3 + 3 * (q.q3 - q.q1) AS uf
+      FROM v JOIN q USING (attribute))
+SELECT q.attribute, q.n, q.q1, q.median, q.q3,
+       min(CASE WHEN value >= lf AND value <= uf THEN value END) AS lower_whisker,
+       max(CASE WHEN value >= lf AND value <= uf THEN value END) AS upper_whisker,
+       count(*) FILTER (WHERE NOT (value >= lf AND value <= uf)) AS outliers
+FROM q JOIN j USING (attribute) GROUP BY q.attribute, q.n, q.q1, q.median, q.q3
+"""
