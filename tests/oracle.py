@@ -13,7 +13,12 @@ TABLES = ["properties_2017", "predictions_2017", "airconditioningtype", "archite
 
 
 def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    """A table folder below TEST_DATA_DIR; the small odd-rows copy may sit beside it."""
+    root = os.environ["TEST_DATA_DIR"]
+    path = os.path.join(root, sf)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(os.path.normpath(root)), sf)
+    return path
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
