@@ -205,7 +205,9 @@ def key_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 def _double_text(values):
     """Shortest round-trip text of doubles, as Python writes them ('3.0', '1e+20')."""
-    return values.map(lambda v: repr(float(v)), na_action="ignore")
+    import pandas as pd
+
+    return pd.Series([None if v is None or pd.isna(v) else repr(float(v)) for v in values], dtype=object)
 
 
 def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
