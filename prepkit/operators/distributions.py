@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import qcol
-from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
+from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values, wide_quantiles
 
 
 def equal_width_bin(v: Column, lo: Column, width: Column, bins: int) -> Column:
@@ -77,8 +77,25 @@ def box_stats_long(long: DataFrame, group: Sequence[str], whis: float) -> DataFr
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
-    """Box-plot numbers per numeric column (rows keyed by ``attribute``)."""
-    return box_stats_long(unpivot_values(df, cols), ["attribute"], whis)
+    """Box-plot numbers per numeric column (rows keyed by ``attribute``): exact quartiles of
+    all columns, then one wide aggregate for whiskers and outlier counts."""
+    qs = wide_quantiles(df, cols, [0.25, 0.5, 0.75])
+    aggs, meta = [], []
+    for i, c in enumerate(cols):
+        (q1, n), (med, _), (q3, _) = qs[(c, 0.25)], qs[(c, 0.5)], qs[(c, 0.75)]
+        if n == 0:
+            continue
+        lf, uf = q1 - whis * (q3 - q1), q3 + whis * (q3 - q1)
+        v = F.nanvl(qcol(c).cast("double"), F.lit(None).cast("double"))
+        inside = (v >= lf) & (v <= uf)
+        aggs += [F.min(F.when(inside, v)).alias(f"lw{i}"), F.max(F.when(inside, v)).alias(f"uw{i}"),
+                 F.count(F.when(v.isNotNull() & ~inside, 1)).alias(f"o{i}")]
+        meta.append((i, c, n, q1, med, q3))
+    row = df.agg(*aggs).first() if aggs else None
+    rows = [(c, n, q1, med, q3, row[f"lw{i}"], row[f"uw{i}"], row[f"o{i}"]) for i, c, n, q1, med, q3 in meta]
+    return df.sparkSession.createDataFrame(
+        rows, "attribute string, n bigint, q1 double, median double, q3 double, lower_whisker double, "
+              "upper_whisker double, outliers bigint")
 
 
 def grouped_box_stats(df: DataFrame, group: str, value: str, whis: float = 1.5) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import cap, qcol
-from prepkit.operators.quantiles import exact_quantiles_long, quantile_values, unpivot_values
+from prepkit.operators.quantiles import quantile_values, wide_quantiles
 
 
 def quartiles(df: DataFrame, col: str) -> tuple[float | None, float | None]:
@@ -30,14 +30,15 @@ def fences(q1: float | None, q3: float | None, k: float) -> tuple[float | None,
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], ks: Sequence[float]) -> DataFrame:
     """(attribute, k, n, q1, q3, iqr, lower, upper) for every column and multiplier."""
-    qs = exact_quantiles_long(unpivot_values(df, cols), ["attribute"], "value", [0.25, 0.75])
-    wide = qs.groupBy("attribute").agg(F.max("n").alias("n"),
-                                       F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-                                       F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
-    out = wide.select("attribute", "n", "q1", "q3", F.explode(F.array(*[F.lit(float(k)) for k in ks])).alias("k"))
-    iqr = F.col("q3") - F.col("q1")
-    return out.select("attribute", "k", "n", "q1", "q3", iqr.alias("iqr"),
-                      (F.col("q1") - F.col("k") * iqr).alias("lower"), (F.col("q3") + F.col("k") * iqr).alias("upper"))
+    qs = wide_quantiles(df, cols, [0.25, 0.75])
+    rows = []
+    for c in cols:
+        (q1, n), (q3, _) = qs[(c, 0.25)], qs[(c, 0.75)]
+        for k in ks:
+            lower, upper = fences(q1, q3, float(k))
+            rows.append((c, float(k), int(n), q1, q3, None if q1 is None else q3 - q1, lower, upper))
+    return df.sparkSession.createDataFrame(
+        rows, "attribute string, k double, n bigint, q1 double, q3 double, iqr double, lower double, upper double")
 
 
 def upper_outlier_rows(df: DataFrame, col: str, k: float, keep: Sequence[str]) -> DataFrame:
@@ -68,12 +69,11 @@ def remove_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, fence_co
 def remove_upper_outliers(df: DataFrame, cols: Sequence[str], k: float = 3.0) -> DataFrame:
     """Keep rows strictly below every column's upper fence, all fences computed once on the
     whole table; NULL fails; lower fences are not applied."""
-    qs = exact_quantiles_long(unpivot_values(df, cols), ["attribute"], "value", [0.25, 0.75]).collect()
-    by = {(r["attribute"], r["q"]): r["value"] for r in qs}
+    qs = wide_quantiles(df, cols, [0.25, 0.75])
     cond = F.lit(True)
     for c in cols:
-        _, upper = fences(by.get((c, 0.25)), by.get((c, 0.75)), k)
-        cond = cond & (qcol(c) < upper) if upper is not None else F.lit(False)
+        _, upper = fences(qs[(c, 0.25)][0], qs[(c, 0.75)][0], k)
+        cond = (cond & (qcol(c) < upper)) if upper is not None else F.lit(False)
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 

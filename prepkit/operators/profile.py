@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
-from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
+from prepkit.operators.quantiles import wide_quantiles
 from prepkit.operators.ranking import global_positions, positions_within
 
 # Largest category count a pivot-style operator will lay out as columns or a full grid.
@@ -53,17 +53,37 @@ def long_text_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     ])).alias("_kv")).select("_kv.attribute", "_kv.value")
 
 
+def _typed_slot(i: int, name: str, dtype) -> F.Column:
+    """struct(a, l, d, s): the value in the slot of its type, so no value is ever cast to text."""
+    c = qcol(name)
+    simple = dtype.simpleString()
+    long_v = c.cast("long") if simple in ("bigint", "int", "smallint", "tinyint", "boolean") else F.lit(None).cast("long")
+    if is_float_type(dtype):
+        dbl_v = F.when(~F.isnan(c), c.cast("double") + F.lit(0.0))
+    elif simple.startswith("decimal"):
+        dbl_v = c.cast("double")
+    else:
+        dbl_v = F.lit(None).cast("double")
+    is_other = simple not in ("bigint", "int", "smallint", "tinyint", "boolean") and not is_float_type(dtype) \
+        and not simple.startswith("decimal")
+    str_v = c.cast("string") if is_other else F.lit(None).cast("string")
+    return F.struct(F.lit(i).alias("a"), long_v.alias("l"), dbl_v.alias("d"), str_v.alias("s"))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(attribute, n_distinct): exact distinct non-null counts of every column.
 
-    Distinct (attribute, value) pairs are formed first with partial aggregation before the
-    shuffle, then counted per attribute; no per-column expansion of the rows.
+    Values go to a long (column, typed value) form, are de-duplicated with partial
+    aggregation before the shuffle, and counted per column; numbers are never turned into
+    text. Equal doubles (0.0 and -0.0) count once; NaN counts as missing.
     """
     cols = list(cols) if cols is not None else df.columns
-    pairs = long_text_values(df, cols).filter(F.col("value").isNotNull()).distinct()
-    counted = pairs.groupBy("attribute").agg(F.count(F.lit(1)).alias("n_distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "attribute string")
-    return names.join(counted, "attribute", "left").select("attribute", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+    long = df.select(F.explode(F.array(*[_typed_slot(i, c, df.schema[c].dataType) for i, c in enumerate(cols)]))
+                     .alias("_x")).select("_x.*")
+    long = long.filter(F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull())
+    counted = {r["a"]: r["count"] for r in long.distinct().groupBy("a").count().collect()}
+    return df.sparkSession.createDataFrame([(c, int(counted.get(i, 0))) for i, c in enumerate(cols)],
+                                           "attribute string, n_distinct bigint")
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
@@ -129,24 +149,43 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
         .select(F.col("position").cast("int"), col)
 
 
+DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+
+
+def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tuple]:
+    """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
+
+    One wide aggregate for the moments and extremes and the bracketed exact quartiles;
+    only a bounded table of statistics reaches the driver.
+    """
+    cols = list(cols) if cols is not None else numeric_columns(df)
+    if not cols:
+        return []
+
+    def v(c):
+        col = qcol(c).cast("double")
+        return F.nanvl(col, F.lit(None).cast("double")) if is_float_type(df.schema[c].dataType) else col
+    row = df.agg(*[e for i, c in enumerate(cols) for e in (
+        F.count(v(c)).alias(f"n{i}"), F.avg(v(c)).alias(f"m{i}"), F.stddev_samp(v(c)).alias(f"s{i}"),
+        F.min(v(c)).alias(f"lo{i}"), F.max(v(c)).alias(f"hi{i}"))]).first()
+    qs = wide_quantiles(df, cols, [0.25, 0.5, 0.75])
+    out = []
+    for i, c in enumerate(cols):
+        n = int(row[f"n{i}"])
+        out.append((c, n, row[f"m{i}"], row[f"s{i}"] if n >= 2 else None, row[f"lo{i}"],
+                    qs[(c, 0.25)][0], qs[(c, 0.5)][0], qs[(c, 0.75)][0], row[f"hi{i}"]))
+    return out
+
+
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(attribute, count, mean, std, min, q25, q50, q75, max) of numeric columns.
 
     ``std`` is the sample deviation, quartiles are exact and interpolated. A column with no
     values has count 0 and NULL statistics.
     """
-    cols = list(cols) if cols is not None else numeric_columns(df)
-    long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
-    stats = long.groupBy("attribute").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75])
-    wide = qs.groupBy("attribute").agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n)
-                                         for q, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]])
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "attribute string, _ord int")
-    out = names.join(stats, "attribute", "left").join(wide, "attribute", "left")
-    return out.select("attribute", F.coalesce("count", F.lit(0)).alias("count"), "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max")
+    return df.sparkSession.createDataFrame(
+        describe_rows(df, cols), "attribute string, count bigint, mean double, std double, min double, q25 double, "
+                                 "q50 double, q75 double, max double")
 
 
 def group_mean(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
@@ -203,11 +242,13 @@ def key_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 
 
-def _double_text(values):
-    """Shortest round-trip text of doubles, as Python writes them ('3.0', '1e+20')."""
-    import pandas as pd
-
-    return pd.Series([None if v is None or pd.isna(v) else repr(float(v)) for v in values], dtype=object)
+def _num_text(v) -> str | None:
+    """Integers without decimals; doubles in shortest round-trip form ('3.0', '1e+20')."""
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return repr(v)
+    return str(v)
 
 
 def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
@@ -216,51 +257,27 @@ def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
     Sections: ``shape`` (rows, columns), ``info`` (data_type, non_null per column),
     ``distinct`` (n_distinct per column), ``describe`` (count, mean, std, min, q25, q50, q75,
     max per numeric column) and ``values`` (value counts, NULL as 'null', of columns with at
-    most ``max_distinct`` distinct values). Counts are written as integers, statistics as
-    shortest round-trip doubles.
+    most ``max_distinct`` distinct values). Every section is an aggregate whose result is
+    bounded by the column count, so the profile is assembled on the driver.
     """
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("string")
-    def fmt_double(v):
-        return _double_text(v)
-
-    spark = df.sparkSession
-    cols = df.columns
-    info = column_info(df).cache()
-    distinct = distinct_counts(df).cache()
-    parts = []
-    shape = info.agg(F.max("rows").alias("rows")).select(
-        F.explode(F.array(
-            F.struct(F.lit("rows").alias("item"), F.col("rows").cast("string").alias("value")),
-            F.struct(F.lit("columns").alias("item"), F.lit(str(len(cols))).alias("value")))).alias("_s"))
-    parts.append(shape.select(F.lit("shape").alias("section"), F.lit("").alias("attribute"), "_s.item", "_s.value"))
-    parts.append(info.select(F.lit("info").alias("section"), "attribute",
-                             F.explode(F.array(
-                                 F.struct(F.lit("data_type").alias("item"), F.col("data_type").alias("value")),
-                                 F.struct(F.lit("non_null").alias("item"), F.col("non_null").cast("string").alias("value"))
-                             )).alias("_s")).select("section", "attribute", "_s.item", "_s.value"))
-    parts.append(distinct.select(F.lit("distinct").alias("section"), "attribute", F.lit("n_distinct").alias("item"),
-                                 F.col("n_distinct").cast("string").alias("value")))
-    stats = describe(df)
-    items = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    long_stats = stats.select("attribute", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("item"), F.col(i).cast("double").alias("num")) for i in items])).alias("_s")) \
-        .select("attribute", "_s.item", "_s.num")
-    parts.append(long_stats.select(
-        F.lit("describe").alias("section"), "attribute", "item",
-        F.when(F.col("item") == "count", F.col("num").cast("long").cast("string")).otherwise(fmt_double("num"))
-        .alias("value")))
-    small = [r["attribute"] for r in distinct.filter(F.col("n_distinct") <= max_distinct).collect()]
+    fields = df.schema.fields
+    info = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count(F.when(present(f.name, f.dataType), 1)).alias(f"_c{i}") for i, f in enumerate(fields)]).first()
+    rows = [("shape", "", "rows", str(info["_rows"])), ("shape", "", "columns", str(len(fields)))]
+    for i, f in enumerate(fields):
+        rows.append(("info", f.name, "data_type", f.dataType.simpleString()))
+        rows.append(("info", f.name, "non_null", str(info[f"_c{i}"])))
+    distinct = {r["attribute"]: r["n_distinct"] for r in distinct_counts(df).collect()}
+    rows += [("distinct", c, "n_distinct", str(distinct[c])) for c in df.columns]
+    for stat in describe_rows(df):
+        for item, value in zip(DESCRIBE_ITEMS, stat[1:]):
+            rows.append(("describe", stat[0], item, str(value) if item == "count" else _num_text(value)))
+    small = [c for c in df.columns if distinct[c] <= max_distinct]
     if small:
-        texts = df.select(*[
-            (F.when(qcol(c).isNull(), None).otherwise(fmt_double(qcol(c))) if is_float_type(df.schema[c].dataType)
-             else qcol(c).cast("string")).alias(c) for c in small])
-        vc = value_counts(texts, small, dropna=False, with_rank=False)
-        parts.append(vc.select(F.lit("values").alias("section"), "attribute",
-                               F.coalesce("value", F.lit("null")).alias("item"),
-                               F.col("count").cast("string").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("a"), _typed_slot(i, c, df.schema[c].dataType).alias("v"))
+            for i, c in enumerate(small)])).alias("_x")).select("_x.a", "_x.v.l", "_x.v.d", "_x.v.s")
+        for r in long.groupBy("a", "l", "d", "s").count().collect():
+            value = r["l"] if r["l"] is not None else (r["d"] if r["d"] is not None else r["s"])
+            rows.append(("values", small[r["a"]], "null" if value is None else _num_text(value), str(r["count"])))
+    return df.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")

@@ -114,19 +114,88 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribu
         .select(*ids, f"_kv.{attribute}", f"_kv.{value}")
 
 
+def wide_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                   accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, float], tuple[float | None, int]]:
+    """Exact quantiles of several columns of one table: {(column, q): (value, n)}.
+
+    The same bracketing idea as ``exact_quantiles_long`` but without turning the table into
+    long form: the sketches and the counts below each bracket are wide, code-generated
+    aggregates over the rows, and only values inside a bracket (a few per thousand rows,
+    or all rows of a column smaller than ``accuracy``) are exploded and ranked. Three small
+    results reach the driver; the output is bounded by columns × probabilities.
+    """
+    probs = [float(q) for q in probs]
+    cols = list(cols)
+    if not cols:
+        return {}
+    vals = [F.col(f"_q{i}") for i in range(len(cols))]
+    base = df.select(*[
+        (F.nanvl(qcol(c).cast("double"), F.lit(None).cast("double")) if is_float_type(df.schema[c].dataType)
+         else qcol(c).cast("double")).alias(f"_q{i}") for i, c in enumerate(cols)])
+    delta = 3.0 / accuracy
+    bp = []
+    for q in probs:
+        bp += [max(0.0, q - delta), min(1.0, q + delta)]
+    first = base.agg(*[e for i, v in enumerate(vals) for e in (
+        F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
+        F.percentile_approx(v, bp, accuracy).alias(f"a{i}"))]).first()
+    targets = []  # (t, i, q, n, lo_rank, frac, a, b)
+    for i in range(len(cols)):
+        n = int(first[f"n{i}"])
+        if n == 0:
+            continue
+        for j, q in enumerate(probs):
+            pos = q * (n - 1)
+            lo = int(pos // 1)
+            small = n < accuracy
+            a = first[f"lo{i}"] if small else first[f"a{i}"][2 * j]
+            b = first[f"hi{i}"] if small else first[f"a{i}"][2 * j + 1]
+            targets.append([len(targets), i, q, n, lo, pos - lo, a, b])
+    if targets:
+        counts = base.agg(*[e for t in targets for e in (
+            F.count(F.when(vals[t[1]] < t[6], 1)).alias(f"b{t[0]}"),
+            F.count(F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]), 1)).alias(f"c{t[0]}"))]).first()
+        for t in targets:
+            below, inside = counts[f"b{t[0]}"], counts[f"c{t[0]}"]
+            need = 1 + (1 if t[5] > 0 else 0)
+            if below > t[4] or below + inside < t[4] + need:
+                # The sketch missed this rank: fall back to the column's full range.
+                t[6], t[7] = first[f"lo{t[1]}"], first[f"hi{t[1]}"]
+                below = 0
+            t.append(below)
+        picks = F.array(*[F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]),
+                                 F.struct(F.lit(t[0]).alias("t"), vals[t[1]].alias("v"))) for t in targets])
+        inb = base.select(F.explode(picks).alias("_p")).filter(F.col("_p").isNotNull()).select("_p.t", "_p.v")
+        want = F.array(*[F.lit(t[4] - t[8] + 1) for t in targets])
+        ranked = inb.withColumn("_rn", F.row_number().over(Window.partitionBy("t").orderBy("v")))
+        got = ranked.filter((F.col("_rn") == F.element_at(want, F.col("t") + 1)) |
+                            (F.col("_rn") == F.element_at(want, F.col("t") + 1) + 1)).select("t", "_rn", "v").collect()
+        picked = {(r["t"], r["_rn"]): r["v"] for r in got}
+    out: dict[tuple[str, float], tuple[float | None, int]] = {}
+    for i, c in enumerate(cols):
+        for q in probs:
+            out[(c, q)] = (None, 0)
+    for t in targets:
+        r0 = t[4] - t[8] + 1
+        v_lo = picked[(t[0], r0)]
+        value = v_lo + t[5] * (picked[(t[0], r0 + 1)] - v_lo) if t[5] > 0 else v_lo
+        out[(cols[t[1]], t[2])] = (value, t[3])
+    return out
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact quantiles of several numeric columns: rows (attribute, q, value, n)."""
-    long = unpivot_values(df, cols)
-    return exact_quantiles_long(long, ["attribute"], "value", probs, accuracy)
+    """Exact quantiles of several numeric columns as rows (attribute, q, value, n)."""
+    res = wide_quantiles(df, cols, probs, accuracy)
+    rows = [(c, float(q), v, int(n)) for (c, q), (v, n) in res.items() if n > 0]
+    return df.sparkSession.createDataFrame(rows, "attribute string, q double, value double, n bigint")
 
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
     """Collect the exact quantiles of one column (a handful of scalars) in ``probs`` order."""
-    rows = exact_quantiles(df, [col], probs, accuracy).select("q", "value").collect()
-    by_q = {r["q"]: r["value"] for r in rows}
-    return [by_q.get(float(q)) for q in probs]
+    res = wide_quantiles(df, [col], probs, accuracy)
+    return [res[(col, float(q))][0] for q in probs]
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
