@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import qcol
+from prepkit.operators.relational import join_small
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values, wide_quantiles
 
 
@@ -44,7 +45,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     """
     long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
     lim = _limits(long, ["attribute"]).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    binned = long.join(lim, "attribute").select(
+    binned = join_small(long, lim, "attribute", known_rows=len(cols)).select(
         "attribute", equal_width_bin(F.col("value"), F.col("_lo"), F.col("_w"), bins).alias("bin"))
     counts = binned.groupBy("attribute", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = lim.select("attribute", "_lo", "_hi", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -61,13 +62,13 @@ def box_stats_long(long: DataFrame, group: Sequence[str], whis: float) -> DataFr
     Whiskers are the most extreme values within [q1 − whis·IQR, q3 + whis·IQR] inclusive.
     """
     long = long.filter(F.col("value").isNotNull())
-    qs = exact_quantiles_long(long, group, "value", [0.25, 0.5, 0.75])
+    qs = exact_quantiles_long(long, group, "value", [0.25, 0.5, 0.75]).persist()
     wide = qs.groupBy(*group).agg(F.max("n").alias("n"),
                                   *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a)
                                     for q, a in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
     iqr = F.col("q3") - F.col("q1")
     wide = wide.withColumns({"_lf": F.col("q1") - whis * iqr, "_uf": F.col("q3") + whis * iqr})
-    j = long.join(wide.select(*group, "_lf", "_uf"), list(group), "inner")
+    j = join_small(long, wide.select(*group, "_lf", "_uf"), list(group))
     inside = (F.col("value") >= F.col("_lf")) & (F.col("value") <= F.col("_uf"))
     agg = j.groupBy(*group).agg(F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
                                 F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
@@ -132,7 +133,8 @@ def grouped_density(df: DataFrame, group: str, value: str, points: int = 100, cu
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))) \
         .filter(F.col("_h") > 0)
     st = st.withColumn("_bw", F.col("_h") * rel_bin)
-    binned = vals.join(st.select("_g", "_min", "_bw"), "_g") \
+    st = st.persist()
+    binned = join_small(vals, st.select("_g", "_min", "_bw"), "_g") \
         .select("_g", F.round((F.col("_v") - F.col("_min")) / F.col("_bw")).alias("_b"), "_min", "_bw") \
         .groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_min").alias("_min"), F.first("_bw").alias("_bw")) \
         .select("_g", (F.col("_min") + F.col("_b") * F.col("_bw")).alias("_v"), "_c")
@@ -140,7 +142,7 @@ def grouped_density(df: DataFrame, group: str, value: str, points: int = 100, cu
     # Each distinct bin is paired with the fixed grid of its own group by an explode, so
     # the work is (distinct bins) × points and no row pairs are formed.
     params = st.select("_g", "_n", "_h", lo.alias("_lo"), hi.alias("_hi"))
-    pts = binned.join(params, "_g").select(
+    pts = join_small(binned, params, "_g").select(
         "_g", "_v", "_c", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     pts = pts.withColumn("x", F.col("_lo") + F.col("point").cast("double") * (F.col("_hi") - F.col("_lo")) / (points - 1))
     u = (F.col("x") - F.col("_v")) / F.col("_h")

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 from prepkit.functions.special import f_upper_p, t_two_sided_p
 from prepkit.operators.quantiles import exact_quantiles_long
 from prepkit.operators.ranking import average_ranks
+from prepkit.operators.relational import join_small
 
 
 @pandas_udf(DoubleType())
@@ -101,7 +102,7 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
 def _centred(lab: DataFrame) -> DataFrame:
     """(_g, _x, _z) with _z = |x − exact median of its group|."""
     med = exact_quantiles_long(lab, ["_g"], "_x", [0.5]).select("_g", F.col("value").alias("_med"))
-    return lab.join(med, "_g").withColumn("_z", F.abs(F.col("_x") - F.col("_med")))
+    return join_small(lab, med, "_g").withColumn("_z", F.abs(F.col("_x") - F.col("_med")))
 
 
 def _levene_and_moments(lab: DataFrame) -> DataFrame:

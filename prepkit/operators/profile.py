@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
-from prepkit.operators.quantiles import wide_quantiles
+from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions, positions_within
 
 # Largest category count a pivot-style operator will lay out as columns or a full grid.
@@ -155,25 +155,29 @@ DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tuple]:
     """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
 
-    One wide aggregate for the moments and extremes and the bracketed exact quartiles;
-    only a bounded table of statistics reaches the driver.
+    The columns are read in one scan as long (attribute, value) rows: moments come from one
+    grouped aggregate and quartiles from the bracketed exact quantiles; only a table of
+    statistics bounded by the column count reaches the driver.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if not cols:
         return []
-
-    def v(c):
-        col = qcol(c).cast("double")
-        return F.nanvl(col, F.lit(None).cast("double")) if is_float_type(df.schema[c].dataType) else col
-    row = df.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count(v(c)).alias(f"n{i}"), F.avg(v(c)).alias(f"m{i}"), F.stddev_samp(v(c)).alias(f"s{i}"),
-        F.min(v(c)).alias(f"lo{i}"), F.max(v(c)).alias(f"hi{i}"))]).first()
-    qs = wide_quantiles(df, cols, [0.25, 0.5, 0.75])
+    long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
+    moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
+        F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
+        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    qs = {(r["attribute"], r["q"]): r["value"]
+          for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75],
+                                               groups_bound=len(cols)).collect()}
     out = []
-    for i, c in enumerate(cols):
-        n = int(row[f"n{i}"])
-        out.append((c, n, row[f"m{i}"], row[f"s{i}"] if n >= 2 else None, row[f"lo{i}"],
-                    qs[(c, 0.25)][0], qs[(c, 0.5)][0], qs[(c, 0.75)][0], row[f"hi{i}"]))
+    for c in cols:
+        r = moments.get(c)
+        if r is None:
+            out.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        n = int(r["n"])
+        out.append((c, n, r["m"], r["s"] if n >= 2 else None, r["lo"], qs.get((c, 0.25)), qs.get((c, 0.5)),
+                    qs.get((c, 0.75)), r["hi"]))
     return out
 
 

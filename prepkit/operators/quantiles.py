@@ -21,13 +21,14 @@ between the neighbouring order statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, qcol
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 4_000
 
 
 def _valid_values(df: DataFrame, value: str) -> Column:
@@ -37,12 +38,16 @@ def _valid_values(df: DataFrame, value: str) -> Column:
 
 
 def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                         accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                         accuracy: int = DEFAULT_ACCURACY, groups_bound: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group.
 
     Returns one row per (group, q) for groups with at least one non-null value:
-    ``group_cols..., q, value, n``.
+    ``group_cols..., q, value, n``. The per-group brackets are broadcast to the rows only
+    when their count is proven small (``groups_bound`` or a count); see
+    ``relational.join_small``.
     """
+    from prepkit.operators.relational import join_small
+
     groups = list(group_cols)
     probs = [float(q) for q in probs]
     vals = df.filter(_valid_values(df, value)).select(*[qcol(g) for g in groups],
@@ -64,17 +69,20 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
                 F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * i + 1]).alias("b"),
             ) for i, q in enumerate(probs)
         ]).alias("_t"))
-    joined = vals.join(targets, on=groups, how="inner")
+    if groups_bound is None:
+        targets = targets.persist()
+        groups_bound = targets.count()
+    joined = join_small(vals, targets, groups, known_rows=groups_bound)
     below = joined.groupBy(*groups).agg(*[
         F.count(F.when(F.col("_v") < F.col("_t")[i]["a"], 1)).alias(f"_below{i}") for i in range(len(probs))
     ] + [
         F.count(F.when((F.col("_v") >= F.col("_t")[i]["a"]) & (F.col("_v") <= F.col("_t")[i]["b"]), 1))
         .alias(f"_in{i}") for i in range(len(probs))
     ])
-    bracket = (joined
-               .select(*groups, "_v", F.explode(F.filter("_t", lambda t: (F.col("_v") >= t["a"]) & (F.col("_v") <= t["b"])))
-                       .alias("_tt"))
-               .select(*groups, "_v", F.col("_tt.i").alias("_i")))
+    inside = [(F.col("_v") >= F.col("_t")[i]["a"]) & (F.col("_v") <= F.col("_t")[i]["b"]) for i in range(len(probs))]
+    bracket = (joined.filter(reduce(lambda x, y: x | y, inside))
+               .select(*groups, "_v", F.explode(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(inside)])).alias("_i"))
+               .filter(F.col("_i").isNotNull()))
     w = Window.partitionBy(*groups, "_i").orderBy("_v")
     ranked = bracket.withColumn("_rn", F.row_number().over(w))
     plan = (targets.select(*groups, "_n", F.explode("_t").alias("_tt"))
@@ -86,7 +94,8 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
         F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_below"),
         F.element_at(F.array(*[F.col(f"_in{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_inside"))
     plan = plan.withColumn("_need_hi", F.col("_frac") > 0)
-    picks = ranked.join(plan.select(*groups, "_i", "_lo", "_below"), on=[*groups, "_i"], how="inner") \
+    picks = join_small(ranked, plan.select(*groups, "_i", "_lo", "_below"), [*groups, "_i"],
+                       known_rows=groups_bound * len(probs)) \
         .filter((F.col("_rn") == F.col("_lo") - F.col("_below") + 1) | (F.col("_rn") == F.col("_lo") - F.col("_below") + 2)) \
         .groupBy(*groups, "_i").agg(
             F.min_by("_v", "_rn").alias("_vlo"),

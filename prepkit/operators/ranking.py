@@ -53,7 +53,9 @@ def positions_within(df: DataFrame, group: str, order: Sequence[Column], name: s
     """
     ranked = global_positions(df, [F.col(group).asc_nulls_last(), *order], "_gpos")
     first = ranked.groupBy(group).agg(F.min("_gpos").alias("_first"))
-    return ranked.join(first, on=[ranked[group].eqNullSafe(first[group])], how="inner") \
+    from prepkit.operators.relational import join_small
+
+    return join_small(ranked, first, [ranked[group].eqNullSafe(first[group])]) \
         .select(ranked["*"], (F.col("_gpos") - F.col("_first") + 1).alias(name)).drop("_gpos")
 
 

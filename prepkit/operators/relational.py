@@ -107,3 +107,24 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, cols: Sequence[str])
 def head_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     """First ``n`` rows in a total order, planned as a distributed top-k."""
     return df.orderBy(*order).limit(n)
+
+
+# Largest per-group side that is broadcast after its size has been checked.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+               known_rows: int | None = None) -> DataFrame:
+    """Join a large table to a small per-group table, broadcasting the small side only
+    when its size is proven below ``max_rows``.
+
+    ``known_rows`` is a bound the caller can prove (for example the number of columns being
+    profiled); otherwise the small side is persisted and counted first. Above the bound the
+    join is left to a shuffle, and the large side is never broadcast.
+    """
+    if known_rows is None:
+        small = small.persist()
+        known_rows = small.count()
+    if known_rows <= max_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.hint("merge").join(small, on=on, how=how)
