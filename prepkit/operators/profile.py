@@ -86,26 +86,28 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
                                            "attribute string, n_distinct bigint")
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
-    """(attribute, n_distinct) from HyperLogLog++ sketches of 64-bit value hashes.
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 12) -> DataFrame:
+    """(attribute, n_distinct) from one HyperLogLog sketch per column (about 1.6% relative
+    error at ``lg_config_k`` = 12), all in a single pass with bounded memory.
 
-    The table is turned into long (attribute, hash) rows and one sketch is kept per
-    attribute, so memory is bounded by the column count, not the data.
+    Integer and text columns are sketched as they are; other types through a 64-bit hash
+    of the value (-0.0 folded into 0.0, NaN treated as missing).
     """
     cols = list(cols) if cols is not None else df.columns
 
-    def hashed(c: str) -> F.Column:
+    def sketched(c: str) -> F.Column:
+        dtype = df.schema[c].dataType
         col = qcol(c)
-        if is_float_type(df.schema[c].dataType):
-            col = F.when(~F.isnan(col), col + F.lit(0.0))
+        if dtype.simpleString() in ("bigint", "int", "string"):
+            return col
+        if is_float_type(dtype):
+            return F.when(col.isNotNull() & ~F.isnan(col), F.xxhash64(col + F.lit(0.0)))
         return F.when(col.isNotNull(), F.xxhash64(col))
 
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("attribute"), hashed(c).alias("h")) for c in cols])).alias("_kv")).select("_kv.*")
-    counted = long.groupBy("attribute").agg(F.approx_count_distinct("h", rsd).alias("n_distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "attribute string")
-    return names.join(counted, "attribute", "left").select(
-        "attribute", F.coalesce(F.col("n_distinct").cast("long"), F.lit(0).cast("long")).alias("n_distinct"))
+    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketched(c), lg_config_k)).alias(f"_d{i}")
+                    for i, c in enumerate(cols)]) \
+        .select(F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"_d{i}").cast("long").alias("n_distinct"))
+                                    for i, c in enumerate(cols)])).alias("_d")).select("_d.*")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = False, with_rank: bool = True) -> DataFrame:
