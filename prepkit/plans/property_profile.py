@@ -160,7 +160,7 @@ def approx_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean value, area, lot size and log error of sold properties per county code."""
-    return profile.group_mean(property_acquire(spark, base_dir), "fips",
+    return profile.group_mean(property_acquire(spark, base_dir, descriptions=[]), "fips",
                               ["taxvaluedollarcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "logerror"])
 
 
@@ -176,7 +176,7 @@ def summarize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acquired rows numbered by tax value, largest first, NULL last, then id and log error."""
-    acquired = property_acquire(spark, base_dir).select("id", "logerror", "taxvaluedollarcnt")
+    acquired = property_acquire(spark, base_dir, descriptions=[]).select("id", "logerror", "taxvaluedollarcnt")
     order = [F.col("taxvaluedollarcnt").desc_nulls_last(), F.col("id").asc(), F.col("logerror").asc_nulls_last()]
     return global_positions(acquired, order).select("position", "id", "logerror", "taxvaluedollarcnt")
 

@@ -40,7 +40,7 @@ def property_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def _sold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return property_acquire(spark, base_dir).filter(F.col("logerror").isNotNull())
+    return property_acquire(spark, base_dir, descriptions=[]).filter(F.col("logerror").isNotNull())
 
 
 def grouped_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,23 +55,23 @@ def group_mean_ci(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def levene_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    acq = property_acquire(spark, base_dir)
+    acq = property_acquire(spark, base_dir, descriptions=[])
     return hypothesis.levene_test(acq, "logerror", F.col("fips") == COUNTY_A, F.col("fips") == COUNTY_B)
 
 
 def student_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    acq = property_acquire(spark, base_dir)
+    acq = property_acquire(spark, base_dir, descriptions=[])
     return hypothesis.t_test(acq, "logerror", F.col("fips") == COUNTY_A, F.col("fips") == COUNTY_B, equal_var=True)
 
 
 def welch_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    acq = property_acquire(spark, base_dir)
+    acq = property_acquire(spark, base_dir, descriptions=[])
     return hypothesis.t_test(acq, "logerror", F.col("fips") == COUNTY_A, F.col("fips") == COUNTY_B, equal_var=False)
 
 
 def one_way_anova(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hypothesis.one_way_anova(property_acquire(spark, base_dir), "fips", "logerror")
+    return hypothesis.one_way_anova(property_acquire(spark, base_dir, descriptions=[]), "fips", "logerror")
 
 
 def correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hypothesis.correlation(property_acquire(spark, base_dir), CORRELATION_PAIRS)
+    return hypothesis.correlation(property_acquire(spark, base_dir, descriptions=[]), CORRELATION_PAIRS)
