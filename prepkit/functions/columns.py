@@ -93,3 +93,17 @@ def shortest_double_text(col: Column) -> Column:
     to the same value; NaN and infinities keep their names.
     """
     return col.cast("string")
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = False) -> DataFrame:
+    """Cast columns to SQL types. Strict casts fail on unreadable text; ``lenient`` turns
+    it into NULL. NULL always stays NULL."""
+    return df.withColumns({c: (qcol(c).try_cast(t) if lenient else qcol(c).cast(t)) for c, t in types.items()})
+
+
+def replace_whole_cells(col: Column, mapping: Mapping[str, str]) -> Column:
+    """Swap whole-cell phrases for replacement text; other values pass through."""
+    expr = None
+    for old, new in mapping.items():
+        expr = F.when(col == old, F.lit(new)) if expr is None else expr.when(col == old, F.lit(new))
+    return expr.otherwise(col) if expr is not None else col

@@ -287,3 +287,8 @@ def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
             value = r["l"] if r["l"] is not None else (r["d"] if r["d"] is not None else r["s"])
             rows.append(("values", small[r["a"]], "null" if value is None else _num_text(value), str(r["count"])))
     return df.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")
+
+
+def column_sum(df: DataFrame, col: str) -> DataFrame:
+    """One row with the total of a column, 0 for an empty or all-NULL column."""
+    return df.agg(F.coalesce(F.sum(qcol(col)), F.lit(0)).alias(f"sum_{col}"))

@@ -128,3 +128,36 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     if known_rows <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.hint("merge").join(small, on=on, how=how)
+
+
+def filter_expr(df: DataFrame, expression: str) -> DataFrame:
+    """Filter by a Spark SQL boolean expression string, e.g. ``"is_male = 1"``."""
+    return df.filter(expression)
+
+
+def multi_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                   null_keys_match: bool = False) -> DataFrame:
+    """Join on several key columns. With ``null_keys_match`` a NULL key equals a NULL key
+    (the data-frame merge rule); otherwise SQL rules apply and NULL keys never match."""
+    if not null_keys_match:
+        return left.join(right, on=list(keys), how=how)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") if k in keys else qcol(k) for k in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
+
+
+def attach_columns(df: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``other`` aligned on an explicit key (Spark rows have no index):
+    a left join for assignment, a full join for side-by-side concatenation."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.join(other, on=keys, how=how)
+
+
+def latest_rows_per_key(df: DataFrame, key: str, date_col: str, cutoff: str | None = None) -> DataFrame:
+    """Rows holding their key's latest date on or before ``cutoff``; ties all survive.
+
+    The cutoff is applied first, then a rank window per key; Spark limits each key's
+    candidates before the shuffle (window group limit), so only rows that can win move.
+    """
+    base = df if cutoff is None else df.filter(F.col(date_col) <= cutoff)
+    return latest_per_key(base, key, date_col, ties="all")

@@ -138,3 +138,29 @@ def test_p_value_helpers():
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
     assert f_upper_p(0.0, 1, 5) == 1.0
     assert math.isclose(t_two_sided_p(2.0, 1e6), 0.0455, abs_tol=1e-4)
+
+
+def test_multi_key_join_null_rule(spark):
+    from prepkit.operators.relational import multi_key_join
+
+    a = spark.createDataFrame([(1, None, "x"), (2, 5, "y")], "k1 int, k2 int, va string")
+    b = spark.createDataFrame([(1, None, "p"), (2, 5, "q")], "k1 int, k2 int, vb string")
+    assert multi_key_join(a, b, ["k1", "k2"]).count() == 1
+    merged = multi_key_join(a, b, ["k1", "k2"], null_keys_match=True)
+    assert sorted(r["vb"] for r in merged.collect()) == ["p", "q"]
+    assert merged.columns == ["k1", "k2", "va", "vb"]
+
+
+def test_attach_sum_cast_and_expression_filter(spark):
+    from prepkit.functions.columns import cast_columns
+    from prepkit.operators.profile import column_sum
+    from prepkit.operators.relational import attach_columns, filter_expr
+
+    df = spark.createDataFrame([(1, "3"), (2, "x"), (3, None)], "k int, t string")
+    extra = spark.createDataFrame([(1, 10.0)], "k int, z double")
+    att = attach_columns(df, extra, "k").orderBy("k").collect()
+    assert [r["z"] for r in att] == [10.0, None, None]
+    assert column_sum(extra.filter("z > 100"), "z").first()[0] == 0
+    lenient = cast_columns(df, {"t": "bigint"}, lenient=True).orderBy("k").collect()
+    assert [r["t"] for r in lenient] == [3, None, None]
+    assert filter_expr(df, "k >= 2").count() == 2
