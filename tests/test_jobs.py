@@ -1,6 +1,5 @@
 """End-to-end jobs on the sf0.01 tables: column sets, sizes and laws stated for each job."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
