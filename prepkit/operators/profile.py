@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -266,6 +267,18 @@ def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
     most ``max_distinct`` distinct values). Every section is an aggregate whose result is
     bounded by the column count, so the profile is assembled on the driver.
     """
+    # Every section below is collected before returning, so the input is cached only for
+    # the duration of this call instead of recomputing its plan once per aggregate.
+    source = df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = _summary_rows(df, max_distinct)
+    finally:
+        df.unpersist()
+    return source.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")
+
+
+def _summary_rows(df: DataFrame, max_distinct: int) -> list[tuple]:
     fields = df.schema.fields
     info = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count(F.when(present(f.name, f.dataType), 1)).alias(f"_c{i}") for i, f in enumerate(fields)]).first()
@@ -286,7 +299,7 @@ def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
         for r in long.groupBy("a", "l", "d", "s").count().collect():
             value = r["l"] if r["l"] is not None else (r["d"] if r["d"] is not None else r["s"])
             rows.append(("values", small[r["a"]], "null" if value is None else _num_text(value), str(r["count"])))
-    return df.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")
+    return rows
 
 
 def column_sum(df: DataFrame, col: str) -> DataFrame:

@@ -69,8 +69,10 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
                 F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * i + 1]).alias("b"),
             ) for i, q in enumerate(probs)
         ]).alias("_t"))
+    # The per-group brackets and counts are small (groups × probabilities) and feed several
+    # branches of the plan; caching them keeps each full pass over the values to one.
+    targets = targets.persist()
     if groups_bound is None:
-        targets = targets.persist()
         groups_bound = targets.count()
     joined = join_small(vals, targets, groups, known_rows=groups_bound)
     below = joined.groupBy(*groups).agg(*[
@@ -93,7 +95,7 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
         *groups, "_i", "q", "_n", F.floor(pos).cast("long").alias("_lo"), (pos - F.floor(pos)).alias("_frac"),
         F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_below"),
         F.element_at(F.array(*[F.col(f"_in{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_inside"))
-    plan = plan.withColumn("_need_hi", F.col("_frac") > 0)
+    plan = plan.withColumn("_need_hi", F.col("_frac") > 0).persist()
     picks = join_small(ranked, plan.select(*groups, "_i", "_lo", "_below"), [*groups, "_i"],
                        known_rows=groups_bound * len(probs)) \
         .filter((F.col("_rn") == F.col("_lo") - F.col("_below") + 1) | (F.col("_rn") == F.col("_lo") - F.col("_below") + 2)) \
