@@ -194,6 +194,51 @@ def head_rows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 
 # --- reference SQL (DuckDB) for the tests ------------------------------------------------
 
+# The parcel table's columns and their SQL types, in table order.
+PROPERTY_COLUMNS = [
+    ("id", "bigint"), ("parcelid", "bigint"), ("airconditioningtypeid", "bigint"),
+    ("architecturalstyletypeid", "bigint"), ("basementsqft", "double"), ("bathroomcnt", "double"),
+    ("bedroomcnt", "double"), ("buildingclasstypeid", "bigint"), ("buildingqualitytypeid", "double"),
+    ("calculatedbathnbr", "double"), ("decktypeid", "double"), ("finishedfloor1squarefeet", "double"),
+    ("calculatedfinishedsquarefeet", "double"), ("finishedsquarefeet12", "double"),
+    ("finishedsquarefeet13", "double"), ("finishedsquarefeet15", "double"), ("finishedsquarefeet50", "double"),
+    ("finishedsquarefeet6", "double"), ("fips", "bigint"), ("fireplacecnt", "double"), ("fullbathcnt", "double"),
+    ("garagecarcnt", "double"), ("garagetotalsqft", "double"), ("hashottuborspa", "string"),
+    ("heatingorsystemtypeid", "bigint"), ("latitude", "double"), ("longitude", "double"),
+    ("lotsizesquarefeet", "double"), ("poolcnt", "double"), ("poolsizesum", "double"), ("pooltypeid10", "double"),
+    ("pooltypeid2", "double"), ("pooltypeid7", "double"), ("propertycountylandusecode", "string"),
+    ("propertylandusetypeid", "bigint"), ("propertyzoningdesc", "string"), ("rawcensustractandblock", "double"),
+    ("regionidcity", "bigint"), ("regionidcounty", "bigint"), ("regionidneighborhood", "bigint"),
+    ("regionidzip", "bigint"), ("roomcnt", "double"), ("storytypeid", "bigint"), ("threequarterbathnbr", "double"),
+    ("typeconstructiontypeid", "bigint"), ("unitcnt", "double"), ("yardbuildingsqft17", "double"),
+    ("yardbuildingsqft26", "double"), ("yearbuilt", "double"), ("numberofstories", "double"),
+    ("fireplaceflag", "string"), ("structuretaxvaluedollarcnt", "double"), ("taxvaluedollarcnt", "double"),
+    ("assessmentyear", "double"), ("landtaxvaluedollarcnt", "double"), ("taxamount", "double"),
+    ("taxdelinquencyflag", "string"), ("taxdelinquencyyear", "double"), ("censustractandblock", "double"),
+]
+
+_NUMERIC = [n for n, t in PROPERTY_COLUMNS if t != "string"]
+_ACQUIRED_COLUMNS = [n for n, _ in PROPERTY_COLUMNS] + [
+    "logerror", "transactiondate", "airconditioningdesc", "architecturalstyledesc", "buildingclassdesc",
+    "heatingorsystemdesc", "propertylandusedesc", "storydesc", "typeconstructiondesc"]
+
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS attribute, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM properties_2017" for c in _NUMERIC)
+
+COLUMN_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS attribute, count(DISTINCT {c}) AS n_distinct FROM properties_2017"
+    for c, _ in PROPERTY_COLUMNS)
+
+MISSING_PER_RECORD_SQL = "SELECT id, CAST(" + " + ".join(
+    f"CAST({c} IS NULL AS INTEGER)" for c, _ in PROPERTY_COLUMNS) + " AS INTEGER) AS num_cols_missing FROM properties_2017"
+
+ACQUIRED_MISSING_BY_COLUMN_SQL = f"WITH a AS ({ACQUIRED_PROPERTIES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS attribute, count(*) - count({c}) AS num_rows_missing, "
+    f"CAST(count(*) - count({c}) AS DOUBLE) / count(*) AS pct_rows_missing FROM a" for c in _ACQUIRED_COLUMNS)
+
 _ACQ = "(" + ACQUIRED_PROPERTIES_SQL + ")"
 
 SINGLE_UNIT_HOMES_SQL = """

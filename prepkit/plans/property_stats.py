@@ -49,7 +49,7 @@ def grouped_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_mean_ci(spark: SparkSession, base_dir: str) -> DataFrame:
     sold = _sold(spark, base_dir)
-    month = F.month(F.to_date("transactiondate")).alias("month")
+    month = F.month(F.try_to_date("transactiondate", "yyyy-MM-dd")).alias("month")
     return distributions.group_mean_ci(sold, [F.col("fips"), month], "logerror") \
         .select("fips", "month", "n", "mean", "ci_low", "ci_high")
 

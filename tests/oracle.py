@@ -33,10 +33,14 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits: int):
+    """Floats compared to ``digits`` decimals or 10 significant digits, whichever is coarser,
+    so that summation-order noise in large values does not count as a difference."""
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}e}")
+        if abs(v) < 10.0 ** -digits:
+            return 0.0
+        return float(f"{round(v, digits):.10g}")
     return v
 
 
