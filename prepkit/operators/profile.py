@@ -166,12 +166,11 @@ def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tupl
     if not cols:
         return []
     long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
-    moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
-        F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
-        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
-    qs = {(r["attribute"], r["q"]): r["value"]
-          for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75],
-                                               groups_bound=len(cols)).collect()}
+    moments, qs = {}, {}
+    for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75], groups_bound=len(cols),
+                                  with_moments=True).collect():
+        moments[r["attribute"]] = {"n": r["n"], "m": r["mean"], "s": r["std"], "lo": r["min"], "hi": r["max"]}
+        qs[(r["attribute"], r["q"])] = r["value"]
     out = []
     for c in cols:
         r = moments.get(c)

@@ -38,11 +38,13 @@ def _valid_values(df: DataFrame, value: str) -> Column:
 
 
 def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                         accuracy: int = DEFAULT_ACCURACY, groups_bound: int | None = None) -> DataFrame:
+                         accuracy: int = DEFAULT_ACCURACY, groups_bound: int | None = None,
+                         with_moments: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group.
 
     Returns one row per (group, q) for groups with at least one non-null value:
-    ``group_cols..., q, value, n``. The per-group brackets are broadcast to the rows only
+    ``group_cols..., q, value, n`` (plus ``mean, std, min, max`` of the group with
+    ``with_moments``, taken from the same pass). The per-group brackets are broadcast to the rows only
     when their count is proven small (``groups_bound`` or a count); see
     ``relational.join_small``.
     """
@@ -56,12 +58,14 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
     bracket_probs = []
     for q in probs:
         bracket_probs += [max(0.0, q - delta), min(1.0, q + delta)]
+    moments = [F.avg("_v").alias("_mean"), F.stddev_samp("_v").alias("_std")] if with_moments else []
     stats = vals.groupBy(*groups).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), *moments,
         F.percentile_approx("_v", bracket_probs, accuracy).alias("_approx"))
     small = F.col("_n") < accuracy
+    keep = ["_mean", "_std", "_min", "_max"] if with_moments else []
     targets = stats.select(
-        *groups, "_n",
+        *groups, "_n", *keep,
         F.array(*[
             F.struct(
                 F.lit(i).alias("i"), F.lit(q).alias("q"),
@@ -87,12 +91,12 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
                .filter(F.col("_i").isNotNull()))
     w = Window.partitionBy(*groups, "_i").orderBy("_v")
     ranked = bracket.withColumn("_rn", F.row_number().over(w))
-    plan = (targets.select(*groups, "_n", F.explode("_t").alias("_tt"))
-            .select(*groups, "_n", F.col("_tt.i").alias("_i"), F.col("_tt.q").alias("q"))
+    plan = (targets.select(*groups, "_n", *keep, F.explode("_t").alias("_tt"))
+            .select(*groups, "_n", *keep, F.col("_tt.i").alias("_i"), F.col("_tt.q").alias("q"))
             .join(below, on=groups, how="inner"))
     pos = F.col("q") * (F.col("_n") - 1)
     plan = plan.select(
-        *groups, "_i", "q", "_n", F.floor(pos).cast("long").alias("_lo"), (pos - F.floor(pos)).alias("_frac"),
+        *groups, "_i", "q", "_n", *keep, F.floor(pos).cast("long").alias("_lo"), (pos - F.floor(pos)).alias("_frac"),
         F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_below"),
         F.element_at(F.array(*[F.col(f"_in{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_inside"))
     plan = plan.withColumn("_need_hi", F.col("_frac") > 0).persist()
@@ -109,7 +113,8 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
         .otherwise(F.col("_vlo"))
     value_col = F.when(ok, result).otherwise(
         F.raise_error(F.lit("quantile bracket missed its rank; raise the sketch accuracy")).cast("double"))
-    return out.select(*groups, "q", value_col.alias("value"), F.col("_n").alias("n"))
+    extra = [F.col(c).alias(c[1:]) for c in keep]
+    return out.select(*groups, "q", value_col.alias("value"), F.col("_n").alias("n"), *extra)
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribute",
@@ -163,11 +168,18 @@ def wide_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             b = first[f"hi{i}"] if small else first[f"a{i}"][2 * j + 1]
             targets.append([len(targets), i, q, n, lo, pos - lo, a, b])
     if targets:
-        counts = base.agg(*[e for t in targets for e in (
+        # A column smaller than ``accuracy`` is bracketed by its full range, so nothing lies
+        # below and everything inside; only sketch brackets need the counting pass.
+        sketched = [t for t in targets if t[3] >= accuracy]
+        counts = base.agg(*[e for t in sketched for e in (
             F.count(F.when(vals[t[1]] < t[6], 1)).alias(f"b{t[0]}"),
-            F.count(F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]), 1)).alias(f"c{t[0]}"))]).first()
+            F.count(F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]), 1)).alias(f"c{t[0]}"))]).first() \
+            if sketched else None
         for t in targets:
-            below, inside = counts[f"b{t[0]}"], counts[f"c{t[0]}"]
+            if t[3] >= accuracy:
+                below, inside = counts[f"b{t[0]}"], counts[f"c{t[0]}"]
+            else:
+                below, inside = 0, t[3]
             need = 1 + (1 if t[5] > 0 else 0)
             if below > t[4] or below + inside < t[4] + need:
                 # The sketch missed this rank: fall back to the column's full range.
