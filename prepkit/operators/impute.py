@@ -27,17 +27,23 @@ def _cells(cols: Sequence[str], size: float) -> list[Column]:
 
 
 def nearest_donor(queries: DataFrame, donors: DataFrame, fcols: Sequence[str], key: str, target: str,
-                  start_cell: float = 4.0, growth: float = 4.0) -> DataFrame:
+                  start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
     """(fcols..., _key, _value, _dist2) for each distinct query tuple: its nearest donor.
 
     ``queries`` holds distinct tuples ``fcols``; ``donors`` holds ``fcols``, ``key`` and
-    ``target`` with one row per distinct tuple.
+    ``target`` with one row per distinct tuple. The first cell size makes about one donor
+    per cell if donors were spread evenly over the data range (``start_cell`` overrides it).
     """
     spark = queries.sparkSession
     checkpoint_dir(spark)
     bounds = donors.select(*fcols).unionByName(queries.select(*fcols)).agg(
-        *[F.max(F.abs(F.col(c))).alias(c) for c in fcols]).first()
-    span = max(float(bounds[c] or 0.0) for c in fcols) * 2 + 1.0
+        *[F.max(F.abs(F.col(c))).alias(f"a{j}") for j, c in enumerate(fcols)],
+        *[(F.max(F.col(c)) - F.min(F.col(c))).alias(f"r{j}") for j, c in enumerate(fcols)]).first()
+    n_donors = donors.count()
+    span = max(float(bounds[f"a{j}"] or 0.0) for j in range(len(fcols))) * 2 + 1.0
+    widest = max(float(bounds[f"r{j}"] or 0.0) for j in range(len(fcols)))
+    if start_cell is None:
+        start_cell = max(widest / max(n_donors, 1) ** (1.0 / len(fcols)), 1e-9 * max(widest, 1.0))
     offsets = list(itertools.product((-1, 0, 1), repeat=len(fcols)))
     size = float(start_cell)
     remaining = queries

@@ -31,18 +31,18 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
     saved = tagged.checkpoint(eager=True)
     counts = sorted((r["_pid"], r["n"]) for r in saved.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets = {}
-    running = 0
+    return saved.join(F.broadcast(_offset_table(df.sparkSession, counts)), "_pid", "left") \
+        .withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("long")).drop("_pid", "_idx", "_off")
+
+
+def _offset_table(spark, counts: list[tuple[int, int]]) -> DataFrame:
+    """(partition id, rows in earlier partitions): one small row per partition, so the
+    broadcast is bounded by the partition count, not the data."""
+    rows, running = [], 0
     for pid, n in counts:
-        offsets[pid] = running
+        rows.append((int(pid), int(running)))
         running += n
-    if offsets:
-        max_pid = max(offsets)
-        arr = F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(max_pid + 1)])
-        pos = F.element_at(arr, F.col("_pid") + 1) + F.col("_idx") + 1
-    else:
-        pos = F.lit(None).cast("long")
-    return saved.withColumn(name, pos.cast("long")).drop("_pid", "_idx")
+    return spark.createDataFrame(rows, "_pid int, _off long")
 
 
 def positions_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -76,13 +76,7 @@ def average_ranks(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))) \
         .checkpoint(eager=True)
     totals = sorted((r["_pid"], r["s"]) for r in tagged.groupBy("_pid").agg(F.sum("_c").alias("s")).collect())
-    offsets, running = {}, 0
-    for pid, s in totals:
-        offsets[pid] = running
-        running += s
-    if not offsets:
-        return tagged.select(value, F.lit(None).cast("double").alias(name))
-    arr = F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(max(offsets) + 1)])
     w = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.element_at(arr, F.col("_pid") + 1) + F.coalesce(F.sum("_c").over(w), F.lit(0))
-    return tagged.select(value, (below + (F.col("_c") + 1) / 2.0).alias(name))
+    with_off = tagged.join(F.broadcast(_offset_table(df.sparkSession, totals)), "_pid", "left")
+    below = F.col("_off") + F.coalesce(F.sum("_c").over(w), F.lit(0))
+    return with_off.select(value, (below + (F.col("_c") + 1) / 2.0).alias(name))
