@@ -78,7 +78,7 @@ def test_stream_restart_and_arrival_order(spark, sf001, tmp_path):
     first = latest_sale.read_table(spark, target).count()
     for b in (0, 2):
         parts.filter(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(str(src / f"part{b}"))
-    q = latest_sale.start(spark, glob_src, target, progress, files_per_trigger=1)
+    q = latest_sale.start(spark, glob_src, target, progress, files_per_trigger=1, compact_every=2)
     q.awaitTermination()
     # A rerun with nothing new must change nothing.
     latest_sale.start(spark, glob_src, target, progress).awaitTermination()
