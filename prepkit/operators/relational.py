@@ -77,14 +77,19 @@ def single_unit_strict(df: DataFrame, land_uses: Sequence[int] = STRICT_LAND_USE
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str, ties: str = "all") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str, ties: str = "all",
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """Rows holding their key's latest ``order_col``.
 
-    ``ties="all"`` keeps every row that shares the latest value. Spark plans the rank filter
-    with a group limit before the shuffle, so only candidate rows move.
+    ``ties="all"`` keeps every row that shares the latest value; ``ties="one"`` keeps one,
+    chosen by ascending ``tiebreak`` columns (give a unique column for a reproducible pick).
+    Spark plans the rank filter with a group limit before the shuffle, so only candidate
+    rows move.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    order = [F.col(order_col).desc_nulls_last()] + ([F.col(c).asc_nulls_last() for c in tiebreak]
+                                                     if ties != "all" else [])
+    w = Window.partitionBy(*keys).orderBy(*order)
     fn = F.rank() if ties == "all" else F.row_number()
     return df.withColumn("_rk", fn.over(w)).filter("_rk = 1").drop("_rk")
 

@@ -164,3 +164,21 @@ def test_attach_sum_cast_and_expression_filter(spark):
     lenient = cast_columns(df, {"t": "bigint"}, lenient=True).orderBy("k").collect()
     assert [r["t"] for r in lenient] == [3, None, None]
     assert filter_expr(df, "k >= 2").count() == 2
+
+
+def test_relational_helpers(spark):
+    from prepkit.operators import relational as R
+
+    df = spark.createDataFrame([(1, 2.0, "2017-01-02"), (1, 3.0, "2017-01-05"), (1, 4.0, "2017-01-05"),
+                                (2, None, "2017-02-01")], "`Sepal.Length` int, `Petal.Width` double, d string")
+    assert R.normalize_names(df).columns == ["sepal_length", "petal_width", "d"]
+    with pytest.raises(KeyError):
+        R.drop_columns(df, ["nope"])
+    assert R.drop_columns(df, ["nope", "d"], missing_ok=True).columns == ["Sepal.Length", "Petal.Width"]
+    named = R.normalize_names(df)
+    top = {r["sepal_length"]: r["d"] for r in R.latest_by_group_max(named, ["sepal_length"], "d").collect()}
+    assert top == {1: "2017-01-05", 2: "2017-02-01"}
+    latest = R.latest_rows_per_key(named, "sepal_length", "d", cutoff="2017-01-31")
+    assert sorted(r["petal_width"] for r in latest.collect()) == [3.0, 4.0]
+    one = R.latest_per_key(named, "sepal_length", "d", ties="one", tiebreak=["petal_width"])
+    assert sorted((r["sepal_length"], r["petal_width"]) for r in one.collect())[0] == (1, 3.0)
