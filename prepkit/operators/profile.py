@@ -71,20 +71,37 @@ def _typed_slot(i: int, name: str, dtype) -> F.Column:
     return F.struct(F.lit(i).alias("a"), long_v.alias("l"), dbl_v.alias("d"), str_v.alias("s"))
 
 
-def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, chunk: int = 15) -> DataFrame:
     """(attribute, n_distinct): exact distinct non-null counts of every column.
 
-    Values go to a long (column, typed value) form, are de-duplicated with partial
-    aggregation before the shuffle, and counted per column; numbers are never turned into
-    text. Equal doubles (0.0 and -0.0) count once; NaN counts as missing.
+    Columns are counted ``chunk`` at a time with Spark's distinct aggregate (values are
+    de-duplicated per column with partial aggregation before the shuffle, no value is
+    turned into text). With several chunks the selected columns are cached for the
+    duration of the call so the input plan runs once. Equal doubles (0.0 and -0.0) count
+    once; NaN counts as missing.
     """
     cols = list(cols) if cols is not None else df.columns
-    long = df.select(F.explode(F.array(*[_typed_slot(i, c, df.schema[c].dataType) for i, c in enumerate(cols)]))
-                     .alias("_x")).select("_x.*")
-    long = long.filter(F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull())
-    counted = {r["a"]: r["count"] for r in long.distinct().groupBy("a").count().collect()}
-    return df.sparkSession.createDataFrame([(c, int(counted.get(i, 0))) for i, c in enumerate(cols)],
-                                           "attribute string, n_distinct bigint")
+    if not cols:
+        return df.sparkSession.createDataFrame([], "attribute string, n_distinct bigint")
+
+    def value(c: str) -> F.Column:
+        col = qcol(c)
+        return F.when(~F.isnan(col), col + F.lit(0.0)) if is_float_type(df.schema[c].dataType) else col
+
+    base = df.select(*[qcol(c) for c in cols])
+    cached = len(cols) > chunk
+    if cached:
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts: dict[str, int] = {}
+        for i in range(0, len(cols), chunk):
+            part = cols[i:i + chunk]
+            row = base.agg(*[F.count_distinct(value(c)).alias(f"_d{j}") for j, c in enumerate(part)]).first()
+            counts.update({c: int(row[f"_d{j}"]) for j, c in enumerate(part)})
+    finally:
+        if cached:
+            base.unpersist()
+    return df.sparkSession.createDataFrame([(c, counts[c]) for c in cols], "attribute string, n_distinct bigint")
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 12) -> DataFrame:
