@@ -153,6 +153,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each near-duplicate group, and only one row of it.
+    Rows without an id cannot be told apart and stay."""
+    ids = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col) \
+        .groupBy(id_col).agg(F.min("component_id").alias("_component"), F.count(F.lit(1)).alias("_rows"))
+    stays = F.col(id_col) == F.col("_component")
+    ids = save_table(ids.filter(~stays | (F.col("_rows") > 1)).select(id_col, stays.alias("_stays")), "left-out")
+    return docs.join(ids, id_col, "left_anti").select(*docs.columns) \
+        .unionByName(docs.join(ids.filter("_stays"), id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns))
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, so that one of each group can be kept."""
     return near_duplicate_groups(read_table(spark, base_dir, "documents"))
