@@ -39,7 +39,7 @@ class PieceIds:
     """Token ids of texts as little-endian 32-bit numbers, for tokenizers that join a space with
     the word after it. Remembers the ids of space-separated pieces."""
 
-    def __init__(self, tokenizer, remembered: int = REMEMBERED_PIECES // 2):
+    def __init__(self, tokenizer, remembered: int = REMEMBERED_PIECES):
         self.tokenizer = tokenizer
         self.remembered = remembered
         self.known: dict[bytes, bytes | None] = {}

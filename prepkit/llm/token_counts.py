@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from prepkit.sources.tables import read_table
 
 BATCH_BYTES = 1 << 20
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 # Visible ASCII characters that neither open nor close a special token such as <|endoftext|>.
 PLAIN = frozenset(range(33, 127)) - frozenset(b"<>|")
 
