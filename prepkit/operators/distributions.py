@@ -45,7 +45,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     """
     long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
     lim = _limits(long, ["attribute"]).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    binned = join_small(long, lim, "attribute", known_rows=len(cols)).select(
+    binned = join_small(long, lim, "attribute").select(
         "attribute", equal_width_bin(F.col("value"), F.col("_lo"), F.col("_w"), bins).alias("bin"))
     counts = binned.groupBy("attribute", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = lim.select("attribute", "_lo", "_hi", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

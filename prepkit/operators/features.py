@@ -17,8 +17,6 @@ from prepkit.functions.columns import qcol
 from prepkit.operators.quantiles import quantile_values
 from prepkit.session import checkpoint_dir
 
-MAX_CATEGORIES = 1_000
-
 
 def _edge_text(v: float) -> str:
     v = float(v)
@@ -52,7 +50,7 @@ def bin_by_edges(df: DataFrame, col: str, edges: Sequence[float], right: bool =
 def in_interval(col: str, lower: float, upper: float, right: bool = True) -> Column:
     c = qcol(col)
     cond = ((c > lower) & (c <= upper)) if right else ((c >= lower) & (c < upper))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def quantile_bins(df: DataFrame, col: str, name: str = "quartile", probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
@@ -69,17 +67,12 @@ def quantile_bins(df: DataFrame, col: str, name: str = "quartile", probs: Sequen
     return df.withColumn(name, expr.cast("int"))
 
 
-def one_hot(df: DataFrame, col: str, drop_first: bool = True, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def one_hot(df: DataFrame, col: str, drop_first: bool = True) -> DataFrame:
     """0/1 int column per sorted category (the first dropped), the source column removed.
 
-    Categories are the distinct non-null values, collected with a bound; NULL and unseen
-    values give all zeros.
+    Categories are the distinct non-null values, as many as there are; NULL gives all zeros.
     """
-    cats = [r[0] for r in df.select(qcol(col)).filter(qcol(col).isNotNull()).distinct()
-            .limit(max_categories + 1).collect()]
-    if len(cats) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
-    cats = sorted(cats)
+    cats = sorted(r[0] for r in df.select(qcol(col)).filter(qcol(col).isNotNull()).distinct().collect())
     if drop_first:
         cats = cats[1:]
     out = df.withColumns({str(v): F.coalesce((qcol(col) == F.lit(v)).cast("int"), F.lit(0)) for v in cats})

@@ -74,7 +74,7 @@ def remove_upper_outliers(df: DataFrame, cols: Sequence[str], k: float = 3.0) ->
     for c in cols:
         _, upper = fences(qs[(c, 0.25)][0], qs[(c, 0.75)][0], k)
         cond = (cond & (qcol(c) < upper)) if upper is not None else F.lit(False)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def replace_outliers_with_median(df: DataFrame, col: str, k: float, name: str) -> DataFrame:

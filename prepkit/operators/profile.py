@@ -18,7 +18,6 @@ from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions, positions_within
 
 # Largest category count a pivot-style operator will lay out as columns or a full grid.
-MAX_CATEGORIES = 10_000
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -108,15 +107,15 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, lg_
     """(attribute, n_distinct) from one HyperLogLog sketch per column (about 1.6% relative
     error at ``lg_config_k`` = 12), all in a single pass with bounded memory.
 
-    Integer and text columns are sketched as they are; other types through a 64-bit hash
-    of the value (-0.0 folded into 0.0, NaN treated as missing).
+    Integer columns are sketched as they are; other types, text that may be empty included,
+    through a 64-bit hash of the value (-0.0 folded into 0.0, NaN treated as missing).
     """
     cols = list(cols) if cols is not None else df.columns
 
     def sketched(c: str) -> F.Column:
         dtype = df.schema[c].dataType
         col = qcol(c)
-        if dtype.simpleString() in ("bigint", "int", "string"):
+        if dtype.simpleString() in ("bigint", "int"):
             return col
         if is_float_type(dtype):
             return F.when(col.isNotNull() & ~F.isnan(col), F.xxhash64(col + F.lit(0.0)))
@@ -217,26 +216,16 @@ def group_mean(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), *[F.avg(qcol(c)).alias(c) for c in cols])
 
 
-def crosstab(df: DataFrame, row: str, col: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """(row, col, count) over every combination of the present values, zeros filled.
 
-    Rows with a NULL in either column are left out. The column categories are collected
-    (at most ``max_categories``) and laid out with ``pivot``, then turned back into long form.
+    Rows with a NULL in either column are left out. The grouped counts are joined to the
+    product of the two lists of values, which is as large as the result itself.
     """
-    base = df.filter(qcol(row).isNotNull() & qcol(col).isNotNull()).select(qcol(row).alias(row), qcol(col).alias(col))
-    cats = [r[0] for r in base.select(col).distinct().limit(max_categories + 1).collect()]
-    if len(cats) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
-    cats = sorted(cats)
-    if not cats:
-        return base.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
-    wide = base.groupBy(row).pivot(col, cats).agg(F.count(F.lit(1))).fillna(0)
-    col_type = df.schema[col].dataType
-    pivot_names = wide.columns[1:]
-    long = wide.select(row, F.explode(F.array(*[
-        F.struct(F.lit(v).cast(col_type).alias(col), F.col(f"`{name}`").cast("long").alias("count"))
-        for v, name in zip(cats, pivot_names)])).alias("_kv"))
-    return long.select(row, "_kv.*")
+    counts = df.filter(qcol(row).isNotNull() & qcol(col).isNotNull()) \
+        .groupBy(qcol(row).alias(row), qcol(col).alias(col)).agg(F.count(F.lit(1)).alias("count"))
+    grid = counts.select(qcol(row)).distinct().crossJoin(counts.select(qcol(col)).distinct())
+    return grid.join(counts, [row, col], "left").select(qcol(row), qcol(col), F.coalesce("count", F.lit(0)).alias("count"))
 
 
 def duplicate_counts(df: DataFrame, key: str, date_col: str) -> DataFrame:
@@ -318,6 +307,8 @@ def _summary_rows(df: DataFrame, max_distinct: int) -> list[tuple]:
     return rows
 
 
-def column_sum(df: DataFrame, col: str) -> DataFrame:
-    """One row with the total of a column, 0 for an empty or all-NULL column."""
-    return df.agg(F.coalesce(F.sum(qcol(col)), F.lit(0)).alias(f"sum_{col}"))
+def column_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(attribute, total) of each column in one pass, 0 for an empty or all-NULL column."""
+    totals = [F.struct(F.lit(c).alias("attribute"), F.coalesce(F.sum(qcol(c).cast("double")), F.lit(0.0)).alias("total"))
+              for c in cols]
+    return df.agg(F.array(*totals).alias("totals")).select(F.explode("totals").alias("t")).select("t.*")

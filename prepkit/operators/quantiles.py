@@ -78,7 +78,7 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
     targets = targets.persist()
     if groups_bound is None:
         groups_bound = targets.count()
-    joined = join_small(vals, targets, groups, known_rows=groups_bound)
+    joined = join_small(vals, targets, groups)
     below = joined.groupBy(*groups).agg(*[
         F.count(F.when(F.col("_v") < F.col("_t")[i]["a"], 1)).alias(f"_below{i}") for i in range(len(probs))
     ] + [
@@ -100,8 +100,7 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
         F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_below"),
         F.element_at(F.array(*[F.col(f"_in{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_inside"))
     plan = plan.withColumn("_need_hi", F.col("_frac") > 0).persist()
-    picks = join_small(ranked, plan.select(*groups, "_i", "_lo", "_below"), [*groups, "_i"],
-                       known_rows=groups_bound * len(probs)) \
+    picks = join_small(ranked, plan.select(*groups, "_i", "_lo", "_below"), [*groups, "_i"]) \
         .filter((F.col("_rn") == F.col("_lo") - F.col("_below") + 1) | (F.col("_rn") == F.col("_lo") - F.col("_below") + 2)) \
         .groupBy(*groups, "_i").agg(
             F.min_by("_v", "_rn").alias("_vlo"),

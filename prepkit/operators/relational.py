@@ -66,7 +66,7 @@ def single_unit_lenient(df: DataFrame, land_uses: Sequence[int] = LENIENT_LAND_U
     )
     if max_area is not None:
         cond = cond & (F.col("calculatedfinishedsquarefeet") < max_area)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def single_unit_strict(df: DataFrame, land_uses: Sequence[int] = STRICT_LAND_USES,
@@ -74,7 +74,7 @@ def single_unit_strict(df: DataFrame, land_uses: Sequence[int] = STRICT_LAND_USE
     """Exactly one unit (NULL fails), at most ``max_bedrooms`` bedrooms, one of the land uses."""
     cond = (F.col("unitcnt") == 1) & (F.col("bedroomcnt") <= max_bedrooms) & \
         F.col("propertylandusetypeid").isin(list(land_uses))
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str, ties: str = "all",
@@ -114,25 +114,10 @@ def head_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-# Largest per-group side that is broadcast after its size has been checked.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
-               known_rows: int | None = None) -> DataFrame:
-    """Join a large table to a small per-group table, broadcasting the small side only
-    when its size is proven below ``max_rows``.
-
-    ``known_rows`` is a bound the caller can prove (for example the number of columns being
-    profiled); otherwise the small side is persisted and counted first. Above the bound the
-    join is left to a shuffle, and the large side is never broadcast.
-    """
-    if known_rows is None:
-        small = small.persist()
-        known_rows = small.count()
-    if known_rows <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    return big.hint("merge").join(small, on=on, how=how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large table to a per-group table. Spark broadcasts the small side if its size in
+    bytes allows that, and shuffles both sides otherwise."""
+    return big.join(small, on=on, how=how)
 
 
 def filter_expr(df: DataFrame, expression: str) -> DataFrame:

@@ -13,7 +13,7 @@ from prepkit.functions.columns import null_safe_equal_flag, safe_ratio, years_si
 from prepkit.operators import missing, outliers, profile, relational
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions
-from prepkit.plans.property import ACQUIRED_PROPERTIES_SQL, property_acquire
+from prepkit.plans.property import SOLD_HOMES_SQL, property_acquire
 from prepkit.sources.tables import read_table
 
 PROPS = "properties_2017"
@@ -164,6 +164,12 @@ def group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
                               ["taxvaluedollarcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "logerror"])
 
 
+def column_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total assessed values and taxes over all properties."""
+    return profile.column_sums(read_table(spark, base_dir, "properties_2017"), [
+        "structuretaxvaluedollarcnt", "landtaxvaluedollarcnt", "taxvaluedollarcnt", "taxamount"])
+
+
 def crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bedroom count against county code, zeros filled."""
     return profile.crosstab(_props(spark, base_dir), "bedroomcnt", "fips")
@@ -218,9 +224,6 @@ PROPERTY_COLUMNS = [
 ]
 
 _NUMERIC = [n for n, t in PROPERTY_COLUMNS if t != "string"]
-_ACQUIRED_COLUMNS = [n for n, _ in PROPERTY_COLUMNS] + [
-    "logerror", "transactiondate", "airconditioningdesc", "architecturalstyledesc", "buildingclassdesc",
-    "heatingorsystemdesc", "propertylandusedesc", "storydesc", "typeconstructiondesc"]
 
 NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS attribute, count({c}) AS count, avg({c}) AS mean, "
@@ -235,11 +238,7 @@ COLUMN_DISTINCT_SQL = " UNION ALL ".join(
 MISSING_PER_RECORD_SQL = "SELECT id, CAST(" + " + ".join(
     f"CAST({c} IS NULL AS INTEGER)" for c, _ in PROPERTY_COLUMNS) + " AS INTEGER) AS num_cols_missing FROM properties_2017"
 
-ACQUIRED_MISSING_BY_COLUMN_SQL = f"WITH a AS ({ACQUIRED_PROPERTIES_SQL}) " + " UNION ALL ".join(
-    f"SELECT '{c}' AS attribute, count(*) - count({c}) AS num_rows_missing, "
-    f"CAST(count(*) - count({c}) AS DOUBLE) / count(*) AS pct_rows_missing FROM a" for c in _ACQUIRED_COLUMNS)
-
-_ACQ = "(" + ACQUIRED_PROPERTIES_SQL + ")"
+_ACQ = "(" + SOLD_HOMES_SQL + ")"
 
 SINGLE_UNIT_HOMES_SQL = """
 SELECT * FROM properties_2017

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import prefix_label
-from prepkit.operators import distributions, features, hypothesis, kmeans, outliers
+from prepkit.operators import distributions, features, hypothesis, kmeans, outliers, relational
 from prepkit.session import checkpoint_dir
 from prepkit.sources.cache import cached_acquire
 from prepkit.sources.tables import read_table
@@ -56,6 +56,11 @@ def customer_wrangle(spark: SparkSession, base_dir: str) -> DataFrame:
     return wrangle_shoppers(acquire_shoppers(spark, base_dir))
 
 
+def filter_expr(spark: SparkSession, base_dir: str, expression: str = "is_male == 1") -> DataFrame:
+    """Cleaned shoppers for whom a condition given as text is true."""
+    return relational.filter_expr(customer_wrangle(spark, base_dir), expression).drop("split")
+
+
 def customer_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train, validate and test shoppers as three DataFrames."""
     return features.split_parts(customer_wrangle(spark, base_dir).persist())

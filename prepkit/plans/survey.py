@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.operators import distributions, features, impute, missing, outliers, profile
+from prepkit.operators import distributions, features, impute, missing, outliers, profile, relational
 from prepkit.sources.tables import read_table
 
 NUMERIC = ["Age", "Comp", "WorkWeekHrs"]
@@ -28,13 +28,13 @@ def recode_year(col: Column) -> Column:
     expr = None
     for phrase, value in YEAR_PHRASES.items():
         expr = F.when(col == phrase, F.lit(value)) if expr is None else expr.when(col == phrase, F.lit(value))
-    digits = col.rlike("^[0-9]+$")
+    digits = col.rlike(r"\A[0-9]+\z")
     return expr.when(digits, col.try_cast("long")).otherwise(F.lit(None)).cast("long")
 
 
 def is_bad_year(col: Column) -> Column:
     """True for text that is neither digits nor a known phrase."""
-    return col.isNotNull() & ~col.rlike("^[0-9]+$") & ~col.isin(list(YEAR_PHRASES))
+    return col.isNotNull() & ~col.rlike(r"\A[0-9]+\z") & ~col.isin(list(YEAR_PHRASES))
 
 
 def recode_years_frame(survey: DataFrame) -> DataFrame:
@@ -50,12 +50,19 @@ def recode_years(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Survey rows holding unreadable year text, with their original values."""
-    survey = _survey(spark, base_dir)
+    """Answers of both surveys with unreadable year text, with their original values, for
+    correction by hand."""
+    online, paper = (read_table(spark, base_dir, t).select(F.lit(t).alias("source"), "Respondent", *YEAR_COLS)
+                     for t in ("dev_survey", "paper_survey"))
     bad = F.lit(False)
     for c in YEAR_COLS:
         bad = bad | is_bad_year(F.col(c))
-    return survey.filter(bad)
+    return online.unionByName(paper).filter(bad)
+
+
+def normalize_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The survey with uniform column names."""
+    return relational.normalize_names(_survey(spark, base_dir))
 
 
 def histogram(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, ShortType, ByteType, StructType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a headered, comma-separated file.
 
     With a ``schema`` nothing is inferred. Without one, types are inferred from the text
-    (one extra pass) and inferred whole-number columns are widened to bigint. Empty fields
+    (one extra pass): columns of whole numbers become bigint, all others stay text. Empty fields
     are NULL; text is returned exactly as delivered (no trimming).
     """
     reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
     if schema is not None:
         return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", True).csv(path)
-    small_ints = (IntegerType, ShortType, ByteType)
-    return df.withColumns({f.name: F.col(f"`{f.name}`").cast("long")
-                           for f in df.schema.fields if isinstance(f.dataType, small_ints)})
+    whole = (ByteType, ShortType, IntegerType, LongType)
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    return reader.schema(StructType([StructField(f.name, LongType() if isinstance(f.dataType, whole) else StringType())
+                                     for f in inferred])).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:

@@ -153,14 +153,14 @@ def test_multi_key_join_null_rule(spark):
 
 def test_attach_sum_cast_and_expression_filter(spark):
     from prepkit.functions.columns import cast_columns
-    from prepkit.operators.profile import column_sum
+    from prepkit.operators.profile import column_sums
     from prepkit.operators.relational import attach_columns, filter_expr
 
     df = spark.createDataFrame([(1, "3"), (2, "x"), (3, None)], "k int, t string")
     extra = spark.createDataFrame([(1, 10.0)], "k int, z double")
     att = attach_columns(df, extra, "k").orderBy("k").collect()
     assert [r["z"] for r in att] == [10.0, None, None]
-    assert column_sum(extra.filter("z > 100"), "z").first()[0] == 0
+    assert column_sums(extra.filter("z > 100"), ["z"]).first()["total"] == 0
     lenient = cast_columns(df, {"t": "bigint"}, lenient=True).orderBy("k").collect()
     assert [r["t"] for r in lenient] == [3, None, None]
     assert filter_expr(df, "k >= 2").count() == 2
