@@ -22,6 +22,7 @@ import os
 import zlib
 from array import array
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,19 @@ class PieceIds:
         return self._encode([text.decode()])[0]
 
 
+@lru_cache(maxsize=1)
+def piece_ids(vocabulary: str) -> PieceIds:
+    """One encoder for all tasks of a worker process, so that each starts with the pieces that
+    earlier ones have met."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceIds(tokenizer)
+
+
 def cut_points(n_tokens: int, capacity: int, draw: int) -> list[int]:
     """Where a document of ``n_tokens`` is cut: after each full sequence, and within a last part
     of over half a sequence at a place that ``draw`` picks from its middle half."""
@@ -90,10 +104,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pieces(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = PieceIds(Tokenizer.from_str(vocabulary.value))
+        encode = piece_ids(vocabulary.value)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,19 @@ class PieceLengths:
         return sum(map(known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def piece_lengths(vocabulary: str) -> PieceLengths:
+    """One counter for all tasks of a worker process, so that each starts with the pieces that
+    earlier ones have met."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceLengths(lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  max_tokens: int = 2048) -> DataFrame:
     """(id, n_bytes, n_tokens, over_limit) of each row of ``docs``.
@@ -99,13 +113,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def lengths(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        count = PieceLengths(lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        count = piece_lengths(vocabulary.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
