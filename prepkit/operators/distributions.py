@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from prepkit.functions.columns import qcol
 from prepkit.operators.relational import join_small
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values, wide_quantiles
+from prepkit.session import save_table
 
 
 def equal_width_bin(v: Column, lo: Column, width: Column, bins: int) -> Column:
@@ -62,7 +63,7 @@ def box_stats_long(long: DataFrame, group: Sequence[str], whis: float) -> DataFr
     Whiskers are the most extreme values within [q1 − whis·IQR, q3 + whis·IQR] inclusive.
     """
     long = long.filter(F.col("value").isNotNull())
-    qs = exact_quantiles_long(long, group, "value", [0.25, 0.5, 0.75]).persist()
+    qs = exact_quantiles_long(long, group, "value", [0.25, 0.5, 0.75])
     wide = qs.groupBy(*group).agg(F.max("n").alias("n"),
                                   *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a)
                                     for q, a in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
@@ -102,7 +103,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFram
 def grouped_box_stats(df: DataFrame, group: str, value: str, whis: float = 1.5) -> DataFrame:
     """Box-plot numbers of ``value`` within each value of ``group`` (NULL its own group)."""
     long = df.select(qcol(group).alias("_g"), qcol(value).cast("double").alias("value"))
-    long = long.withColumn("_gk", F.coalesce(F.col("_g").cast("string"), F.lit("\u0000null")))
+    long = save_table(long.withColumn("_gk", F.coalesce(F.col("_g").cast("string"), F.lit("\u0000null"))), "values")
     out = box_stats_long(long.select("_gk", "value"), ["_gk"], whis)
     keys = long.select("_gk", "_g").distinct()
     return out.join(keys, "_gk").select(F.col("_g").alias(group), *[c for c in out.columns if c != "_gk"])
@@ -133,7 +134,7 @@ def grouped_density(df: DataFrame, group: str, value: str, points: int = 100, cu
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))) \
         .filter(F.col("_h") > 0)
     st = st.withColumn("_bw", F.col("_h") * rel_bin)
-    st = st.persist()
+    st = save_table(st, "spreads")
     binned = join_small(vals, st.select("_g", "_min", "_bw"), "_g") \
         .select("_g", F.round((F.col("_v") - F.col("_min")) / F.col("_bw")).alias("_b"), "_min", "_bw") \
         .groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_min").alias("_min"), F.first("_bw").alias("_bw")) \

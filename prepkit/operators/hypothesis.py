@@ -19,6 +19,7 @@ from prepkit.functions.special import f_upper_p, t_two_sided_p
 from prepkit.operators.quantiles import exact_quantiles_long
 from prepkit.operators.ranking import average_ranks
 from prepkit.operators.relational import join_small
+from prepkit.session import save_table
 
 
 @pandas_udf(DoubleType())
@@ -101,6 +102,7 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def _centred(lab: DataFrame) -> DataFrame:
     """(_g, _x, _z) with _z = |x − exact median of its group|."""
+    lab = save_table(lab, "labelled")
     med = exact_quantiles_long(lab, ["_g"], "_x", [0.5]).select("_g", F.col("value").alias("_med"))
     return join_small(lab, med, "_g").withColumn("_z", F.abs(F.col("_x") - F.col("_med")))
 
@@ -145,20 +147,24 @@ def correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(x, y, n, pearson, spearman) per pair over rows with both values present.
 
     Spearman is the Pearson coefficient of average ranks (ties share their mean rank),
-    computed without a global window (``ranking.average_ranks``).
+    computed without a global window (``ranking.average_ranks``). The columns are saved once,
+    and equal (x, y) rows are counted before they meet their ranks, so frequent values cost
+    nothing extra.
     """
-    out = None
+    numbers = save_table(df.select(*[F.col(c).cast("double").alias(c) for c in dict.fromkeys(c for p in pairs for c in p)]),
+                         "numbers")
+    rows = []
     for x, y in pairs:
-        both = df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")) \
+        both = numbers.select(F.col(x).alias("_x"), F.col(y).alias("_y")) \
             .filter(F.col("_x").isNotNull() & F.col("_y").isNotNull() & ~F.isnan("_x") & ~F.isnan("_y"))
-        rx = average_ranks(both.select("_x"), "_x", "_rx")
-        ry = average_ranks(both.select("_y"), "_y", "_ry")
-        ranked = both.join(rx, "_x").join(ry, "_y")
-        stats = ranked.agg(F.count(F.lit(1)).alias("n"), F.corr("_x", "_y").alias("pearson"),
-                           F.corr("_rx", "_ry").alias("spearman"), F.var_pop("_x").alias("_vx"),
-                           F.var_pop("_y").alias("_vy"))
-        ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-        row = stats.select(F.lit(x).alias("x"), F.lit(y).alias("y"), "n", F.when(ok, F.col("pearson")).alias("pearson"),
-                           F.when(ok, F.col("spearman")).alias("spearman"))
-        out = row if out is None else out.unionByName(row)
-    return out
+        n, pearson, vx, vy = both.agg(F.count(F.lit(1)), F.corr("_x", "_y"), F.var_pop("_x"), F.var_pop("_y")).first()
+        if n < 2 or not vx > 0 or not vy > 0:
+            rows.append((x, y, n, None, None))
+            continue
+        ranked = both.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_w")) \
+            .join(average_ranks(both.select("_x"), "_x", "_rx"), "_x") \
+            .join(average_ranks(both.select("_y"), "_y", "_ry"), "_y")
+        dx, dy, w = F.col("_rx") - (n + 1) / 2, F.col("_ry") - (n + 1) / 2, F.col("_w")
+        spearman = ranked.agg(F.sum(w * dx * dy) / F.sqrt(F.sum(w * dx * dx)) / F.sqrt(F.sum(w * dy * dy))).first()[0]
+        rows.append((x, y, n, pearson, spearman))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, n bigint, pearson double, spearman double")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions, positions_within
+from prepkit.session import save_table
 
 # Largest category count a pivot-style operator will lay out as columns or a full grid.
 
@@ -174,19 +175,19 @@ DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tuple]:
     """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
 
-    The columns are read in one scan as long (attribute, value) rows: moments come from one
-    grouped aggregate and quartiles from the bracketed exact quantiles; only a table of
+    The columns are saved once as long (attribute, value) rows: moments come from one
+    grouped aggregate and quartiles from counts per value range; only a table of
     statistics bounded by the column count reaches the driver.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if not cols:
         return []
-    long = unpivot_values(df, cols).filter(F.col("value").isNotNull())
-    moments, qs = {}, {}
-    for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75], groups_bound=len(cols),
-                                  with_moments=True).collect():
-        moments[r["attribute"]] = {"n": r["n"], "m": r["mean"], "s": r["std"], "lo": r["min"], "hi": r["max"]}
-        qs[(r["attribute"], r["q"])] = r["value"]
+    long = save_table(unpivot_values(df, cols).filter(F.col("value").isNotNull()), "values")
+    moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
+        F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
+        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    qs = {(r["attribute"], r["q"]): r["value"]
+          for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75]).collect()}
     out = []
     for c in cols:
         r = moments.get(c)

@@ -1,18 +1,17 @@
 """Exact, linearly interpolated quantiles that scale past one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which
-cannot hold a large column. Here the exact order statistics are found in three steps, all
-lazy DataFrame operations:
+cannot hold a large column. Here no value is ever sorted or shuffled. Each wanted rank is
+narrowed down by counting:
 
-1. per group: non-null count, minimum, maximum and a ``percentile_approx`` sketch whose
-   rank error is at most n / accuracy;
-2. for each wanted rank, a value bracket a few sketch errors wide around it, and the number
-   of values below the bracket;
-3. only values inside a bracket are ranked, by a window over (group, target), which holds
-   about 6·n / accuracy rows per target.
+1. one pass counts the values of each group per range of magnitudes (sixteen ranges for each
+   doubling), with the smallest and largest value met in every range;
+2. running counts tell in which range each wanted rank lies;
+3. such a range is cut into equal steps and counted again, until it holds a single value.
 
-Small groups (fewer than ``accuracy`` values) use their full range as the bracket. A bracket
-that misses its rank fails the query loudly rather than returning a wrong value.
+Counts are summed inside the tasks before the shuffle, so a value that fills most of a group
+costs no more than any other, and a group never has more than a few thousand counts per range.
+Whole numbers need about three passes, any double at most six.
 
 Quantile q of n sorted values is the value at position q·(n − 1), interpolating linearly
 between the neighbouring order statistics.
@@ -21,14 +20,17 @@ between the neighbouring order statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, qcol
+from prepkit.session import save_table
 
-DEFAULT_ACCURACY = 4_000
+SKETCH_ACCURACY = 4_000
+STEPS = 4_096
+# Above the binary logarithm of every finite double, so that infinity has a range of its own.
+BEYOND_FINITE = 1_025.0
 
 
 def _valid_values(df: DataFrame, value: str) -> Column:
@@ -37,83 +39,52 @@ def _valid_values(df: DataFrame, value: str) -> Column:
     return (c.isNotNull() & ~F.isnan(c)) if is_float_type(dtype) else c.isNotNull()
 
 
-def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                         accuracy: int = DEFAULT_ACCURACY, groups_bound: int | None = None,
-                         with_moments: bool = False) -> DataFrame:
-    """Exact quantiles of ``value`` per group.
+def _counted_ranges(rows: DataFrame, within: Sequence[str], part: Sequence[Column]) -> DataFrame:
+    """(within..., _low, _high, _from, _to): the values of each ``part``, whose ranks in
+    ``within`` run from ``_from`` up to, not including, ``_to``."""
+    counts = rows.groupBy(*within, *part).agg(F.count(F.lit(1)).alias("_count"), F.min("_v").alias("_low"),
+                                              F.max("_v").alias("_high"))
+    end = F.sum("_count").over(Window.partitionBy(*within).orderBy("_low"))
+    return counts.select(*within, "_low", "_high", (end - F.col("_count")).alias("_from"), end.alias("_to"))
 
-    Returns one row per (group, q) for groups with at least one non-null value:
-    ``group_cols..., q, value, n`` (plus ``mean, std, min, max`` of the group with
-    ``with_moments``, taken from the same pass). The per-group brackets are broadcast to the rows only
-    when their count is proven small (``groups_bound`` or a count); see
-    ``relational.join_small``.
+
+def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group: ``group_cols..., q, value, n``.
+
+    There is one row per (group, q) for groups with at least one value; rows with a null in
+    ``group_cols`` are left out. ``df`` is read once per pass, so save it first if it is
+    costly to compute.
     """
-    from prepkit.operators.relational import join_small
-
-    groups = list(group_cols)
-    probs = [float(q) for q in probs]
-    vals = df.filter(_valid_values(df, value)).select(*[qcol(g) for g in groups],
-                                                      F.col(value).cast("double").alias("_v"))
-    delta = 3.0 / accuracy
-    bracket_probs = []
-    for q in probs:
-        bracket_probs += [max(0.0, q - delta), min(1.0, q + delta)]
-    moments = [F.avg("_v").alias("_mean"), F.stddev_samp("_v").alias("_std")] if with_moments else []
-    stats = vals.groupBy(*groups).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), *moments,
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_approx"))
-    small = F.col("_n") < accuracy
-    keep = ["_mean", "_std", "_min", "_max"] if with_moments else []
-    targets = stats.select(
-        *groups, "_n", *keep,
-        F.array(*[
-            F.struct(
-                F.lit(i).alias("i"), F.lit(q).alias("q"),
-                F.when(small, F.col("_min")).otherwise(F.col("_approx")[2 * i]).alias("a"),
-                F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * i + 1]).alias("b"),
-            ) for i, q in enumerate(probs)
-        ]).alias("_t"))
-    # The per-group brackets and counts are small (groups × probabilities) and feed several
-    # branches of the plan; caching them keeps each full pass over the values to one.
-    targets = targets.persist()
-    if groups_bound is None:
-        groups_bound = targets.count()
-    joined = join_small(vals, targets, groups)
-    below = joined.groupBy(*groups).agg(*[
-        F.count(F.when(F.col("_v") < F.col("_t")[i]["a"], 1)).alias(f"_below{i}") for i in range(len(probs))
-    ] + [
-        F.count(F.when((F.col("_v") >= F.col("_t")[i]["a"]) & (F.col("_v") <= F.col("_t")[i]["b"]), 1))
-        .alias(f"_in{i}") for i in range(len(probs))
-    ])
-    inside = [(F.col("_v") >= F.col("_t")[i]["a"]) & (F.col("_v") <= F.col("_t")[i]["b"]) for i in range(len(probs))]
-    bracket = (joined.filter(reduce(lambda x, y: x | y, inside))
-               .select(*groups, "_v", F.explode(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(inside)])).alias("_i"))
-               .filter(F.col("_i").isNotNull()))
-    w = Window.partitionBy(*groups, "_i").orderBy("_v")
-    ranked = bracket.withColumn("_rn", F.row_number().over(w))
-    plan = (targets.select(*groups, "_n", *keep, F.explode("_t").alias("_tt"))
-            .select(*groups, "_n", *keep, F.col("_tt.i").alias("_i"), F.col("_tt.q").alias("q"))
-            .join(below, on=groups, how="inner"))
-    pos = F.col("q") * (F.col("_n") - 1)
-    plan = plan.select(
-        *groups, "_i", "q", "_n", *keep, F.floor(pos).cast("long").alias("_lo"), (pos - F.floor(pos)).alias("_frac"),
-        F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_below"),
-        F.element_at(F.array(*[F.col(f"_in{i}") for i in range(len(probs))]), F.col("_i") + 1).alias("_inside"))
-    plan = plan.withColumn("_need_hi", F.col("_frac") > 0).persist()
-    picks = join_small(ranked, plan.select(*groups, "_i", "_lo", "_below"), [*groups, "_i"]) \
-        .filter((F.col("_rn") == F.col("_lo") - F.col("_below") + 1) | (F.col("_rn") == F.col("_lo") - F.col("_below") + 2)) \
-        .groupBy(*groups, "_i").agg(
-            F.min_by("_v", "_rn").alias("_vlo"),
-            F.max_by("_v", "_rn").alias("_vhi"))
-    out = plan.join(picks, on=[*groups, "_i"], how="left")
-    ok = (F.col("_below") <= F.col("_lo")) & \
-        (F.col("_below") + F.col("_inside") >= F.col("_lo") + 1 + F.col("_need_hi").cast("long"))
-    result = F.when(F.col("_need_hi"), F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))) \
-        .otherwise(F.col("_vlo"))
-    value_col = F.when(ok, result).otherwise(
-        F.raise_error(F.lit("quantile bracket missed its rank; raise the sketch accuracy")).cast("double"))
-    extra = [F.col(c).alias(c[1:]) for c in keep]
-    return out.select(*groups, "q", value_col.alias("value"), F.col("_n").alias("n"), *extra)
+    groups, v = list(group_cols), F.col("_v")
+    rows = df.filter(_valid_values(df, value)).select(*[qcol(g) for g in groups], F.col(value).cast("double").alias("_v"))
+    magnitude = F.floor(F.least(F.log2(F.abs(v)), F.lit(BEYOND_FINITE)) * 16)
+    ranges = save_table(_counted_ranges(rows, groups, [F.signum(v).alias("_sign"), magnitude.alias("_part")]), "ranges")
+
+    # Two ranks per quantile: the position rounded down, and the next one if it has a fraction.
+    position = F.col("q") * (F.col("n") - 1)
+    wanted = ranges.groupBy(*groups).agg(F.max("_to").alias("n")) \
+        .withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in probs]))) \
+        .withColumn("_fraction", position - F.floor(position)) \
+        .withColumn("_next", F.explode(F.when(F.col("_fraction") > 0, F.array(F.lit(0), F.lit(1)))
+                                       .otherwise(F.array(F.lit(0))))) \
+        .withColumn("_rank", F.floor(position) + F.col("_next"))
+    holds_rank = (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
+    found = save_table(wanted.join(ranges, groups).filter(holds_rank).drop("_to"), "ranks")
+    while not (still_open := found.filter("_low < _high")).isEmpty():
+        cut = still_open.select(*groups, F.col("_from").alias("_cut"), F.col("_low").alias("_a"),
+                                F.col("_high").alias("_b")).distinct()
+        step = F.least(F.floor((v - F.col("_a")) / (F.col("_b") - F.col("_a")) * STEPS), F.lit(STEPS - 1))
+        finer = _counted_ranges(rows.join(cut, groups).filter(v.between(F.col("_a"), F.col("_b"))), [*groups, "_cut"],
+                                [step.alias("_part")]) \
+            .withColumns({"_from": F.col("_from") + F.col("_cut"), "_to": F.col("_to") + F.col("_cut")})
+        narrowed = still_open.withColumnRenamed("_from", "_cut").drop("_low", "_high") \
+            .join(finer, [*groups, "_cut"]).filter(holds_rank).drop("_cut", "_to")
+        found = save_table(found.filter("_low = _high").unionByName(narrowed), "ranks")
+
+    at, after = F.max(F.when(F.col("_next") == 0, F.col("_low"))), F.max(F.when(F.col("_next") == 1, F.col("_low")))
+    return found.groupBy(*groups, "q", "n", "_fraction").agg(at.alias("_at"), after.alias("_after")) \
+        .select(*groups, "q", F.when(F.col("_fraction") > 0, F.col("_at") + F.col("_fraction") * (F.col("_after") - F.col("_at")))
+                .otherwise(F.col("_at")).alias("value"), "n")
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribute",
@@ -129,99 +100,30 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribu
         .select(*ids, f"_kv.{attribute}", f"_kv.{value}")
 
 
-def wide_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                   accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, float], tuple[float | None, int]]:
-    """Exact quantiles of several columns of one table: {(column, q): (value, n)}.
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of several numeric columns as rows (attribute, q, value, n)."""
+    values = save_table(unpivot_values(df, cols).filter(F.col("value").isNotNull()), "values")
+    return exact_quantiles_long(values, ["attribute"], "value", probs)
+
 
-    The same bracketing idea as ``exact_quantiles_long`` but without turning the table into
-    long form: the sketches and the counts below each bracket are wide, code-generated
-    aggregates over the rows, and only values inside a bracket (a few per thousand rows,
-    or all rows of a column smaller than ``accuracy``) are exploded and ranked. Three small
-    results reach the driver; the output is bounded by columns × probabilities.
-    """
-    probs = [float(q) for q in probs]
-    cols = list(cols)
+def wide_quantiles(df: DataFrame, cols: Sequence[str],
+                   probs: Sequence[float]) -> dict[tuple[str, float], tuple[float | None, int]]:
+    """Exact quantiles of several columns of one table: {(column, q): (value, n)}, with
+    (None, 0) for a column without values."""
     if not cols:
         return {}
-    vals = [F.col(f"_q{i}") for i in range(len(cols))]
-    base = df.select(*[
-        (F.nanvl(qcol(c).cast("double"), F.lit(None).cast("double")) if is_float_type(df.schema[c].dataType)
-         else qcol(c).cast("double")).alias(f"_q{i}") for i, c in enumerate(cols)])
-    delta = 3.0 / accuracy
-    bp = []
-    for q in probs:
-        bp += [max(0.0, q - delta), min(1.0, q + delta)]
-    first = base.agg(*[e for i, v in enumerate(vals) for e in (
-        F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-        F.percentile_approx(v, bp, accuracy).alias(f"a{i}"))]).first()
-    targets = []  # (t, i, q, n, lo_rank, frac, a, b)
-    for i in range(len(cols)):
-        n = int(first[f"n{i}"])
-        if n == 0:
-            continue
-        for j, q in enumerate(probs):
-            pos = q * (n - 1)
-            lo = int(pos // 1)
-            small = n < accuracy
-            a = first[f"lo{i}"] if small else first[f"a{i}"][2 * j]
-            b = first[f"hi{i}"] if small else first[f"a{i}"][2 * j + 1]
-            targets.append([len(targets), i, q, n, lo, pos - lo, a, b])
-    if targets:
-        # A column smaller than ``accuracy`` is bracketed by its full range, so nothing lies
-        # below and everything inside; only sketch brackets need the counting pass.
-        sketched = [t for t in targets if t[3] >= accuracy]
-        counts = base.agg(*[e for t in sketched for e in (
-            F.count(F.when(vals[t[1]] < t[6], 1)).alias(f"b{t[0]}"),
-            F.count(F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]), 1)).alias(f"c{t[0]}"))]).first() \
-            if sketched else None
-        for t in targets:
-            if t[3] >= accuracy:
-                below, inside = counts[f"b{t[0]}"], counts[f"c{t[0]}"]
-            else:
-                below, inside = 0, t[3]
-            need = 1 + (1 if t[5] > 0 else 0)
-            if below > t[4] or below + inside < t[4] + need:
-                # The sketch missed this rank: fall back to the column's full range.
-                t[6], t[7] = first[f"lo{t[1]}"], first[f"hi{t[1]}"]
-                below = 0
-            t.append(below)
-        picks = F.array(*[F.when((vals[t[1]] >= t[6]) & (vals[t[1]] <= t[7]),
-                                 F.struct(F.lit(t[0]).alias("t"), vals[t[1]].alias("v"))) for t in targets])
-        inb = base.select(F.explode(picks).alias("_p")).filter(F.col("_p").isNotNull()).select("_p.t", "_p.v")
-        want = F.array(*[F.lit(t[4] - t[8] + 1) for t in targets])
-        ranked = inb.withColumn("_rn", F.row_number().over(Window.partitionBy("t").orderBy("v")))
-        got = ranked.filter((F.col("_rn") == F.element_at(want, F.col("t") + 1)) |
-                            (F.col("_rn") == F.element_at(want, F.col("t") + 1) + 1)).select("t", "_rn", "v").collect()
-        picked = {(r["t"], r["_rn"]): r["v"] for r in got}
-    out: dict[tuple[str, float], tuple[float | None, int]] = {}
-    for i, c in enumerate(cols):
-        for q in probs:
-            out[(c, q)] = (None, 0)
-    for t in targets:
-        r0 = t[4] - t[8] + 1
-        v_lo = picked[(t[0], r0)]
-        value = v_lo + t[5] * (picked[(t[0], r0 + 1)] - v_lo) if t[5] > 0 else v_lo
-        out[(cols[t[1]], t[2])] = (value, t[3])
-    return out
-
-
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact quantiles of several numeric columns as rows (attribute, q, value, n)."""
-    res = wide_quantiles(df, cols, probs, accuracy)
-    rows = [(c, float(q), v, int(n)) for (c, q), (v, n) in res.items() if n > 0]
-    return df.sparkSession.createDataFrame(rows, "attribute string, q double, value double, n bigint")
+    found = {(r["attribute"], r["q"]): (r["value"], r["n"]) for r in exact_quantiles(df, cols, probs).collect()}
+    return {(c, float(q)): found.get((c, float(q)), (None, 0)) for c in cols for q in probs}
 
 
-def quantile_values(df: DataFrame, col: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
+def quantile_values(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Collect the exact quantiles of one column (a handful of scalars) in ``probs`` order."""
-    res = wide_quantiles(df, [col], probs, accuracy)
+    res = wide_quantiles(df, [col], probs)
     return [res[(col, float(q))][0] for q in probs]
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Sketch-based quantiles: actual values whose rank is within n / accuracy of the target.
 
     One pass with bounded memory per column; values are monotone in q.

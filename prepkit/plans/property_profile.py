@@ -14,6 +14,7 @@ from prepkit.operators import missing, outliers, profile, relational
 from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions
 from prepkit.plans.property import SOLD_HOMES_SQL, property_acquire
+from prepkit.session import save_table
 from prepkit.sources.tables import read_table
 
 PROPS = "properties_2017"
@@ -146,7 +147,7 @@ def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quantiles of tax value, finished area and log error."""
-    return exact_quantiles_long(_measures(spark, base_dir), ["attribute"], "value", QUANTILE_PROBS) \
+    return exact_quantiles_long(save_table(_measures(spark, base_dir), "measures"), ["attribute"], "value", QUANTILE_PROBS) \
         .select("attribute", "q", "value")
 
 

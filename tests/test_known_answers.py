@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.special import f_upper_p, t_two_sided_p
 from prepkit.operators import distributions, features, hypothesis, kmeans, missing, outliers
-from prepkit.operators.quantiles import exact_quantiles, quantile_values
+from prepkit.operators.quantiles import exact_quantiles, exact_quantiles_long, quantile_values
 
 
 def test_interpolated_quartile(spark):
@@ -15,17 +15,45 @@ def test_interpolated_quartile(spark):
     assert quantile_values(df, "x", [0.25]) == [1.75]
 
 
-def test_quantile_bracket_path_matches_sorted_values(spark):
+def test_quantiles_match_sorted_values(spark):
     import numpy as np
 
     vals = np.random.default_rng(3).normal(size=30_000).round(3)
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
-    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], probs, accuracy=500).collect()}
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["x"], probs).collect()}
     for q in probs:
         assert got[q] == pytest.approx(float(np.quantile(vals, q)), abs=1e-12)
 
 
+@pytest.mark.parametrize("vals", [
+    [7.0] * 990 + [float(i) for i in range(10)],
+    [0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, 1e-9, -3.5, 2.0, float("inf")],
+    [1.0 + i * 2.0 ** -52 for i in range(50)] + [1e9],
+    [-float(i) for i in range(5000)],
+    [42.0],
+], ids=["one value fills 99%", "extremes", "neighbouring doubles", "all distinct", "single"])
+def test_quantiles_of_uneven_values(spark, vals):
+    df = spark.createDataFrame([("g", v) for v in vals] + [("g", None), ("g", float("nan")), ("h", 1.0)], "g string, v double")
+    ordered, n = sorted(vals), len(vals)
+    probs = [i / (n - 1) for i in range(0, n, max(1, n // 9))] if n > 1 else [0.0, 1.0]
+    got = {r["q"]: r["value"] for r in exact_quantiles_long(df, ["g"], "v", probs).filter("g = 'g'").collect()}
+    for q in probs:
+        at = q * (n - 1)
+        low = math.floor(at)
+        want = ordered[low] if at == low else ordered[low] + (at - low) * (ordered[low + 1] - ordered[low])
+        assert got[q] == want
+
+
+def test_correlation_with_ties(spark):
+    # Ranks of x: 1.5, 1.5, 3, 4, 5; of y: 1, 2.5, 2.5, 5, 4.
+    rows = [(1.0, 1.0), (1.0, 2.0), (2.0, 2.0), (3.0, 9.0), (4.0, 4.0), (None, 1.0), (5.0, None)]
+    got = hypothesis.correlation(spark.createDataFrame(rows, "x double, y double"), [("x", "y"), ("x", "x")]).collect()
+    assert [r["n"] for r in got] == [5, 6]
+    assert got[0]["spearman"] == pytest.approx(7.75 / 9.5)
+    assert got[1]["spearman"] == pytest.approx(1.0) and got[1]["pearson"] == pytest.approx(1.0)
+
+
 def test_mode_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,)], "g string")
     row = missing.modes(df, ["g"]).first()

@@ -17,7 +17,7 @@ def test_hot_group_quantiles_exact(spark):
     rows = [("hot", float(v)) for v in hot] + [(f"g{i}", float(v)) for i, c in enumerate(cold) for v in c]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.1, 0.5, 0.97]
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles_long(df, ["g"], "v", probs, accuracy=200).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles_long(df, ["g"], "v", probs).collect()}
     for q in probs:
         assert got[("hot", q)] == pytest.approx(float(np.quantile(hot, q)), abs=1e-12)
         for i, c in enumerate(cold):
