@@ -18,7 +18,9 @@ packed each on its own; an empty table gives no pieces; other columns are ignore
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -29,61 +31,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.llm.numbering import number_within
-from prepkit.llm.token_counts import REMEMBERED_PIECES, slices_at_spaces
+from prepkit.llm.token_counts import slices_at_spaces
 from prepkit.session import save_table
 from prepkit.sources.tables import read_table
 
 ID_BYTES = 4
+# How byte-level vocabularies split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s\s{999}")
 
 
-class PieceIds:
-    """Token ids of texts as little-endian 32-bit numbers, for tokenizers that join a space with
-    the word after it. Remembers the ids of space-separated pieces."""
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character stands for in a byte-level vocabulary: visible Latin-1
+    characters for themselves, the characters from U+0100 on for the other bytes in order."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    def __init__(self, tokenizer, remembered: int = REMEMBERED_PIECES):
-        self.tokenizer = tokenizer
-        self.remembered = remembered
-        self.known: dict[bytes, bytes | None] = {}
+
+class TokenIds:
+    """Token ids of texts as little-endian 32-bit numbers, for byte-level BPE vocabularies whose
+    ids follow the order of their merges.
+
+    ``tiktoken`` gives the same ids as ``tokenizers`` in a third of the time. It knows no special
+    tokens here and cannot take very long runs of white space, so slices with either go to
+    ``tokenizers``.
+    """
+
+    def __init__(self, vocabulary: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        stated = json.loads(vocabulary)
+        splitter = stated["pre_tokenizer"] or {}
+        if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or stated["normalizer"]:
+            raise ValueError("packing needs a byte-level vocabulary without normalizer and prefix space")
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t["content"] for t in stated["added_tokens"]]
+        byte_of = byte_alphabet()
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in stated["model"]["vocab"].items()
+                 if token not in self.special}
+        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self._slice, slices_at_spaces(text)))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _slice(self, text: bytes) -> bytes:
-        """A piece that is empty or has white space at an end makes tokens with its neighbours,
-        so a slice with such a piece is encoded as a whole."""
-        known = self.known
-        first, *pieces = text.split(b" ")
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            if len(known) > self.remembered:
-                known.clear()
-                new = list(set(pieces))
-            texts = [p.decode() for p in new]
-            known.update(zip(new, self._encode([" " + t for t in texts])))
-            known.update((p, None) for p, t in zip(new, texts) if t != t.strip() or not t)
-        head = first.decode()
-        if head.rstrip() == head:
-            try:
-                return self._encode([head])[0] + b"".join(map(known.__getitem__, pieces))
-            except TypeError:
-                pass
-        return self._encode([text.decode()])[0]
+        return b"".join(self._slice(part.decode()) for part in slices_at_spaces(text))
 
+    def _slice(self, text: str) -> bytes:
+        if any(token in text for token in self.special) or LONG_SPACE.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
-@lru_cache(maxsize=1)
-def piece_ids(vocabulary: str) -> PieceIds:
-    """One encoder for all tasks of a worker process, so that each starts with the pieces that
-    earlier ones have met."""
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceIds(tokenizer)
+@lru_cache(maxsize=1)
+def token_ids(vocabulary: str) -> TokenIds:
+    """One encoder for all tasks of a worker process."""
+    return TokenIds(vocabulary)
 
 
 def cut_points(n_tokens: int, capacity: int, draw: int) -> list[int]:
@@ -104,7 +109,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pieces(batches):
-        encode = piece_ids(vocabulary.value)
+        encode = token_ids(vocabulary.value)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):

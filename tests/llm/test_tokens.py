@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from prepkit.llm.packing import PieceIds, closest_fill, pack_documents, plan_sequences
+from prepkit.llm.packing import TokenIds, closest_fill, pack_documents, plan_sequences
 from prepkit.llm.token_counts import count_tokens, slices_at_spaces
 
 # Made-up texts: special tokens, all kinds of white space, marks that combine, no spaces at all.
@@ -27,12 +27,26 @@ def test_counts_equal_the_whole_text(docs, tokenizer_dir, limit):
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(text.encode()), n, n > limit)
 
 
-@pytest.mark.parametrize("text", [t or "" for t in TEXTS])
-def test_pieces_give_the_ids_of_the_whole_text(tokenizer_dir, text):
+@pytest.fixture(scope="module")
+def byte_vocabulary(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_fast_ids_equal_those_of_the_tokenizer(byte_vocabulary):
     from tokenizers import Tokenizer
 
-    whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    assert PieceIds(whole)(text.encode()) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
+    whole, fast = Tokenizer.from_str(byte_vocabulary), TokenIds(byte_vocabulary)
+    kinds = ["".join(f"a{chr(c)}b 1{chr(c)}2 {chr(c)} " for c in range(i, i + 64)) for i in range(0, 0xD800, 64)]
+    long = [" " * 200_000 + "x", "\n \t" * 70_000, "a" * 300_000, "word " * 300_000 + "<|endoftext|>"]
+    for text in [t or "" for t in TEXTS] + kinds + long:
+        assert fast(text.encode()) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def test_other_kinds_of_vocabulary_are_refused(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f, \
+            pytest.raises(ValueError, match="byte-level"):
+        TokenIds(f.read())
 
 
 def test_slices_put_together_are_the_text():
