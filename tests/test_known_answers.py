@@ -210,3 +210,19 @@ def test_relational_helpers(spark):
     assert sorted(r["petal_width"] for r in latest.collect()) == [3.0, 4.0]
     one = R.latest_per_key(named, "sepal_length", "d", ties="one", tiebreak=["petal_width"])
     assert sorted((r["sepal_length"], r["petal_width"]) for r in one.collect())[0] == (1, 3.0)
+
+
+def test_kmeans_finds_a_remote_group_of_few_points(spark):
+    near = [(float(i % 150), float(i // 150)) for i in range(15_000)]
+    df = spark.createDataFrame(near + [(1e6, 1e6), (1e6 + 1, 1e6), (-1e6, 1e6)], "x double, y double")
+    model = kmeans.fit_kmeans(df, ["x", "y"], [3], n_init=3)[3]
+    assert model.sizes == [1, 15_000, 2]
+    assert model.centers[2] == [1e6 + 0.5, 1e6]
+
+
+def test_kmeans_with_as_many_clusters_as_points(spark):
+    df = spark.createDataFrame([(float(i % 4),) for i in range(40)], "x double")
+    model = kmeans.fit_kmeans(df, ["x"], [4], n_init=2)[4]
+    assert model.centers == [[0.0], [1.0], [2.0], [3.0]] and model.inertia == 0
+    with pytest.raises(ValueError, match="exceeds"):
+        kmeans.fit_kmeans(df, ["x"], [5])
