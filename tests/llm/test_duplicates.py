@@ -74,6 +74,47 @@ def test_repeated_lines_go_and_the_first_stays(docs):
     assert remove_repeated_lines(docs([])).count() == 0
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_changed_lines_are_grouped_as_by_comparing_all_pairs(docs):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    lines = []
+    for length in (5, 6, 9, 20, 40, 80):
+        for _ in range(6):
+            line = rng.choices(words, k=length)
+            lines.append(line)
+            for share in (0.1, 0.2, 0.5):
+                changed = list(line)
+                for _ in range(max(1, int(share * length / 2))):
+                    at = rng.randrange(len(changed))
+                    changed[at : at + 1] = rng.choice([[], [rng.choice(words)], [changed[at], rng.choice(words)]])
+                lines.append(changed)
+    rng.shuffle(lines)
+    close = [(i, j) for j in range(len(lines)) for i in range(j) if min(len(lines[i]), len(lines[j])) >= 5
+             and 5 * word_edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
+    first = groups(close, range(len(lines)))
+    found = remove_repeated_lines(docs([" ".join(line) for line in lines])).collect()
+    assert len(close) > 60
+    assert {r["doc_id"] - 1 for r in found if r["removed_lines"] == 0} == {i for i in first if first[i] == i}
+
+
+def test_one_of_very_many_variants_of_a_line_stays(docs):
+    rest = " ".join(f"word{i}" for i in range(20))
+    short = [f"order number {i} has been shipped" for i in range(150)]
+    long = [f"{rest} seen by {i} people in town" for i in range(150)]
+    other = [f"{' '.join(f'own{i}x{j}' for j in range(20))} word1 word2 word3" for i in range(100)]
+    found = remove_repeated_lines(docs(short + long + other)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == [1, 151, *range(301, 401)]
+
+
 def test_shards_are_even_and_without_gaps(spark):
     rows = shuffle_into_shards(spark.range(1003).repartition(5).withColumn("slot_name", F.lit(None).cast("string")), 4)
     rows = rows.collect()
