@@ -34,6 +34,20 @@ def test_personal_data_positions(spark, tmp_path):
     assert (rows[0]["n_email"], rows[0]["n_ip"], rows[1]["n_card"], rows[2]["n_phone"]) == (1, 1, 1, 1)
 
 
+def test_phone_numbers_without_country_code_are_added(docs):
+    # Made-up numbers: international ones to learn from, cards, dates and amounts that are no phone numbers.
+    rng = random.Random(1)
+
+    def n(count):
+        return "".join(rng.choices("123456789", k=count))
+    texts = [t for _ in range(150) for t in (f"ring +1 ({n(3)}) {n(3)}-{n(4)} now", f"card {n(16)} ok", f"at 10.{n(2)}.0.{n(2)} up",
+                                             f"on 2024-0{n(1)}-1{n(1)} it was", f"paid {n(3)}.{n(3)}.{n(3)} in all")]
+    national = ["030 1234 5678", "(030) 1234-5678", "(555) 010-9999"]
+    rows, spans = personal_data.find_personal_data(docs(texts + [f"ring {t} now" for t in national]))
+    added = [(r["kind"], r["value"]) for r in spans.filter("not strict").collect()]
+    assert sorted(added) == sorted(("phone", t) for t in national)
+
+
 def test_benchmark_items_are_found_after_edits(spark, docs):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
