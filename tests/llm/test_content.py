@@ -48,6 +48,17 @@ def test_phone_numbers_without_country_code_are_added(docs):
     assert sorted(added) == sorted(("phone", t) for t in national)
 
 
+def test_data_beside_other_numbers_and_handles(docs):
+    # Made-up addresses, handles and card numbers.
+    texts = [f"{('write to', 'it was')[i // 2 % 2]} user{i}@{'mail.' * (i % 2)}example.com or thanks @bob{i} today" for i in range(100)]
+    texts += ["12 4111 1111 1111 1111 x", "4111111111111111 5500000000000004", "see 999.10.0.0.25 there", "user (at) example (dot) com",
+              "4111 1111 1111 1111 10.0.0.1"]
+    rows, spans = personal_data.find_personal_data(docs(texts))
+    added = [(r["kind"], r["start"], r["value"]) for r in spans.filter("not strict").collect()]
+    assert sorted(added) == [("card", 0, "4111 1111 1111 1111"), ("card", 0, "4111111111111111"), ("card", 3, "4111 1111 1111 1111"),
+                             ("card", 17, "5500000000000004"), ("email", 0, "user (at) example (dot) com"), ("ip", 8, "10.0.0.25")]
+
+
 def test_benchmark_items_are_found_after_edits(spark, docs):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
