@@ -115,6 +115,20 @@ def test_one_of_very_many_variants_of_a_line_stays(docs):
     assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == [1, 151, *range(301, 401)]
 
 
+def test_near_copies_behind_a_common_beginning_all_meet(docs):
+    rng = random.Random(9)
+    start = " ".join(f"word{i}" for i in range(20))
+    lines = []
+    for i in range(300):
+        tail = [f"own{i}x{j}" for j in range(10)]
+        lines.append(f"{start} {' '.join(tail)}")
+        for at in rng.sample(range(10), 2):
+            tail[at] = f"new{i}x{at}"
+        lines.append(f"{start} {' '.join(tail)}")
+    found = remove_repeated_lines(docs(lines)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 601, 2))
+
+
 def test_shards_are_even_and_without_gaps(spark):
     rows = shuffle_into_shards(spark.range(1003).repartition(5).withColumn("slot_name", F.lit(None).cast("string")), 4)
     rows = rows.collect()
