@@ -129,6 +129,19 @@ def test_near_copies_behind_a_common_beginning_all_meet(docs):
     assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 601, 2))
 
 
+def test_evenly_spaced_changes_are_found(docs):
+    lines = []
+    for i, length in enumerate([10, 11, 15, 20, 40, 60, 100] * 10):
+        line = [f"own{i}x{j}" for j in range(length)]
+        lines.append(" ".join(line))
+        edits = length // 5
+        for e in range(edits):
+            line[(e + 1) * length // (edits + 1)] = f"new{i}x{e}"
+        lines.append(" ".join(line))
+    found = remove_repeated_lines(docs(lines)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 141, 2))
+
+
 def test_shards_are_even_and_without_gaps(spark):
     rows = shuffle_into_shards(spark.range(1003).repartition(5).withColumn("slot_name", F.lit(None).cast("string")), 4)
     rows = rows.collect()
