@@ -142,6 +142,12 @@ def test_evenly_spaced_changes_are_found(docs):
     assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 141, 2))
 
 
+def test_lines_without_spaces_are_compared_by_characters(docs):
+    texts = ["请订阅我们的每周新闻通讯", "请订阅我们的每周新闻通讯", "请订阅我们的每月新闻通讯", "今天的天气非常好适合散步", "กรุณาสมัครรับข่าวสาร", "กรุณาสมัครรับข่าวสาร"]
+    found = remove_repeated_lines(docs(texts)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == [1, 4, 5]
+
+
 def test_shards_are_even_and_without_gaps(spark):
     rows = shuffle_into_shards(spark.range(1003).repartition(5).withColumn("slot_name", F.lit(None).cast("string")), 4)
     rows = rows.collect()
