@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import qcol
 from prepkit.operators.quantiles import quantile_values
-from prepkit.session import checkpoint_dir
+from prepkit.session import checkpoint_dir, save_table
 
 
 def _edge_text(v: float) -> str:
@@ -186,9 +185,8 @@ def split_three_way(df: DataFrame, seed: int = 123, cols: Sequence[str] | None =
     hashed columns; when a cut falls inside such a run, its rows are numbered from a
     checkpointed copy so that the part sizes stay exact.
     """
-    # The hash makes every recomputation identical, so a spill-backed cache is enough to
-    # avoid re-running the input plan for the count, the radix passes and the final pass.
-    keyed = df.withColumn("_h", seeded_hash(df, seed, cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Saved once, so that the count, the radix passes and the final pass share one run of the input plan.
+    keyed = save_table(df.withColumn("_h", seeded_hash(df, seed, cols)), "keyed")
     n = keyed.count()
     n_train, n_val, _ = split_sizes(n, first, second)
     thresholds = _rank_thresholds(keyed, [n_train, n_train + n_val]) if n else [("all", None, None)] * 2

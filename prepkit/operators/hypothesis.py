@@ -41,11 +41,11 @@ def labelled(df: DataFrame, value: str, group_a: Column, group_b: Column) -> Dat
         .filter(F.col("_g").isNotNull() & F.col("_x").isNotNull() & ~F.isnan("_x"))
 
 
-def two_group_stats(lab: DataFrame) -> DataFrame:
-    """One row: n, mean and sample variance of groups a and b."""
+def two_group_stats(lab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """n, mean and sample variance of groups a and b, in one row or one per ``by``."""
     def part(g: str, fn, name: str):
         return fn(F.when(F.col("_g") == g, F.col("_x"))).alias(name)
-    return lab.agg(part("a", F.count, "n_a"), part("b", F.count, "n_b"), part("a", F.avg, "mean_a"),
+    return lab.groupBy(*by).agg(part("a", F.count, "n_a"), part("b", F.count, "n_b"), part("a", F.avg, "mean_a"),
                    part("b", F.avg, "mean_b"), part("a", F.var_samp, "var_a"), part("b", F.var_samp, "var_b"))
 
 
@@ -71,6 +71,13 @@ def t_test(df: DataFrame, value: str, group_a: Column, group_b: Column, equal_va
     return out.withColumn("p", t_p_value("t", "df"))
 
 
+def welch_by(lab: DataFrame, by: str) -> DataFrame:
+    """(by, n_a, n_b, mean_a, mean_b, t, df, p) of Welch's test per value of ``by`` over (by, _g, _x) rows."""
+    t, dof = _t_columns(F.lit(False))
+    return two_group_stats(lab, [by]).select(by, "n_a", "n_b", "mean_a", "mean_b", t.alias("t"), dof.alias("df")) \
+        .withColumn("p", t_p_value("t", "df"))
+
+
 def _anova_from_groups(per: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Totals over a per-group table (_g, n, s, ssw) and the F statistic."""
     tot = per.agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum("s").alias("s"),

@@ -1,78 +1,20 @@
-"""Nearest-neighbour imputation as a distributed grid search.
+"""Nearest-neighbour imputation.
 
-Donor rows (training rows that have the target) are collapsed to one per distinct feature
-tuple, keeping the smallest key; rows to fill are collapsed to their distinct tuples too.
-Each round buckets both sides into cubic cells of a given size and joins every query tuple
-to the donors of its own and neighbouring cells (3^d cells). A match closer than the cell
-size is provably the nearest (any donor outside the searched block is at least that far);
-other query tuples go to the next round with cells four times larger, and a round whose
-cells cover the whole data range settles everyone. Ties in distance go to the smallest key.
-The fitted state is a DataFrame of donors, never a collected copy.
+A missing value is taken from the most similar complete row. Equal feature tuples are collapsed on both
+sides first, so repeated answers cost nothing extra, and the search runs over cells that follow the density
+of the donors, so one extreme value changes neither result nor run time much.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import qcol
-from prepkit.session import checkpoint_dir
-
-
-def _cells(cols: Sequence[str], size: float) -> list[Column]:
-    return [F.floor(F.col(c) / F.lit(size)).cast("long").alias(f"_c{j}") for j, c in enumerate(cols)]
-
-
-def nearest_donor(queries: DataFrame, donors: DataFrame, fcols: Sequence[str], key: str, target: str,
-                  start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
-    """(fcols..., _key, _value, _dist2) for each distinct query tuple: its nearest donor.
-
-    ``queries`` holds distinct tuples ``fcols``; ``donors`` holds ``fcols``, ``key`` and
-    ``target`` with one row per distinct tuple. The first cell size makes about one donor
-    per cell if donors were spread evenly over the data range (``start_cell`` overrides it).
-    """
-    spark = queries.sparkSession
-    checkpoint_dir(spark)
-    bounds = donors.select(*fcols).unionByName(queries.select(*fcols)).agg(
-        *[F.max(F.abs(F.col(c))).alias(f"a{j}") for j, c in enumerate(fcols)],
-        *[(F.max(F.col(c)) - F.min(F.col(c))).alias(f"r{j}") for j, c in enumerate(fcols)]).first()
-    n_donors = donors.count()
-    span = max(float(bounds[f"a{j}"] or 0.0) for j in range(len(fcols))) * 2 + 1.0
-    widest = max(float(bounds[f"r{j}"] or 0.0) for j in range(len(fcols)))
-    if start_cell is None:
-        start_cell = max(widest / max(n_donors, 1) ** (1.0 / len(fcols)), 1e-9 * max(widest, 1.0))
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(fcols)))
-    size = float(start_cell)
-    remaining = queries
-    found = None
-    while True:
-        final = size > span
-        q = remaining.select(*fcols, *_cells(fcols, size))
-        q = q.select(*fcols, F.explode(F.array(*[
-            F.struct(*[(F.col(f"_c{j}") + F.lit(o[j])).alias(f"_n{j}") for j in range(len(fcols))]) for o in offsets
-        ])).alias("_nb")).select(*fcols, *[F.col(f"_nb._n{j}").alias(f"_c{j}") for j in range(len(fcols))])
-        d = donors.select(*[F.col(c).alias(f"_d{j}") for j, c in enumerate(fcols)], F.col(key).alias("_key"),
-                          F.col(target).alias("_value"))
-        d = d.select("*", *[F.floor(F.col(f"_d{j}") / F.lit(size)).cast("long").alias(f"_c{j}") for j in range(len(fcols))])
-        pairs = q.join(d, [f"_c{j}" for j in range(len(fcols))])
-        dist2 = sum(((F.col(c) - F.col(f"_d{j}")) * (F.col(c) - F.col(f"_d{j}")) for j, c in enumerate(fcols)), F.lit(0.0))
-        best = pairs.groupBy(*fcols).agg(F.min(F.struct(dist2.alias("d2"), F.col("_key").alias("k"),
-                                                        F.col("_value").alias("v"))).alias("_b"))
-        best = best.select(*fcols, F.col("_b.k").alias("_key"), F.col("_b.v").alias("_value"),
-                           F.col("_b.d2").alias("_dist2"))
-        ok = best if final else best.filter(F.col("_dist2") < F.lit(size * size))
-        ok = ok.checkpoint(eager=True)
-        found = ok if found is None else found.unionByName(ok)
-        if final:
-            break
-        remaining = remaining.join(ok.select(*fcols), list(fcols), "left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
-        size *= growth
-    return found
+from prepkit.operators.neighbours import nearest_points
+from prepkit.session import save_table
 
 
 def knn_impute(df: DataFrame, target: str, features: Sequence[str], key: str, split_col: str = "split",
@@ -80,7 +22,8 @@ def knn_impute(df: DataFrame, target: str, features: Sequence[str], key: str, sp
     """Fill NULL ``target`` from the nearest training donor on ``features`` (1 neighbour).
 
     Present values are unchanged; ``flag`` marks filled rows. Rows whose features are
-    incomplete cannot be matched and keep NULL.
+    incomplete cannot be matched and keep NULL. Equally near donors are told apart by ``key``,
+    a whole number: the smallest wins.
     """
     fcols = [f"_f{j}" for j in range(len(features))]
     base = df.withColumns({fc: qcol(f).cast("double") for fc, f in zip(fcols, features)})
@@ -89,12 +32,16 @@ def knn_impute(df: DataFrame, target: str, features: Sequence[str], key: str, sp
         complete = complete & F.col(fc).isNotNull()
     donors = base.filter((F.col(split_col) == train_value) & qcol(target).isNotNull() & complete) \
         .groupBy(*fcols).agg(F.min(F.struct(qcol(key).alias("k"), qcol(target).alias("v"))).alias("_b")) \
-        .select(*fcols, F.col("_b.k").alias("_dk"), F.col("_b.v").alias("_dv"))
-    queries = base.filter(qcol(target).isNull() & complete).select(*fcols).distinct()
+        .select(*fcols, F.col("_b.k").alias("_id"), F.col("_b.v").alias("_value"))
+    # Saved, so that the numbers of the tuples stay the same.
+    queries = save_table(base.filter(qcol(target).isNull() & complete).select(*fcols).distinct()
+                         .withColumn("_id", F.monotonically_increasing_id()), "incomplete")
+    donors = save_table(donors, "donors")
     if donors.isEmpty() or queries.isEmpty():
         return df.withColumn(flag, F.lit(False))
-    found = nearest_donor(queries, donors, fcols, "_dk", "_dv")
-    filled = base.join(found.select(*fcols, "_value"), fcols, "left")
+    found = nearest_points(queries, donors, "_id", fcols).select(F.col("key").alias("_id"), "near") \
+        .join(donors.select(F.col("_id").alias("near"), "_value"), "near")
+    filled = base.join(queries.join(found, "_id").select(*fcols, "_value"), fcols, "left")
     out = filled.withColumn(flag, qcol(target).isNull() & F.col("_value").isNotNull()) \
         .withColumn(target, F.coalesce(qcol(target), F.col("_value").cast(df.schema[target].dataType)))
     return out.select(*[qcol(c) for c in df.columns], flag)

@@ -18,8 +18,6 @@ from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
 from prepkit.operators.ranking import global_positions, positions_within
 from prepkit.session import save_table
 
-# Largest category count a pivot-style operator will lay out as columns or a full grid.
-
 
 def table_shape(df: DataFrame) -> DataFrame:
     """(rows, columns) of a table."""
@@ -230,11 +228,18 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame, key: str, date_col: str) -> DataFrame:
-    """(key, rows, extra_rows, distinct_dates) for keys that appear more than once."""
-    return df.groupBy(qcol(key).alias(key)).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(qcol(date_col)).alias("distinct_dates")) \
-        .filter("rows > 1") \
-        .select(key, "rows", (F.col("rows") - 1).alias("extra_rows"), "distinct_dates")
+    """(key, rows, extra_rows, distinct_dates) for keys that appear more than once, and for the whole
+    table in a row with a null key, which is there even for an empty table. Rows whose own key is
+    null count in that total only."""
+    per_day = df.groupBy(qcol(key).alias(key), qcol(date_col).alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    dates = F.count_distinct("_date").alias("distinct_dates")
+    keys = per_day.filter(qcol(key).isNotNull()).groupBy(qcol(key)).agg(F.sum("_n").alias("rows"), dates).filter("rows > 1") \
+        .select(qcol(key), "rows", (F.col("rows") - 1).alias("extra_rows"), "distinct_dates")
+    rows = F.coalesce(F.sum("_n"), F.lit(0).cast("long"))
+    kind = df.schema[key].dataType
+    total = per_day.agg(rows.alias("rows"), (rows - F.count_distinct(qcol(key)) - F.coalesce(
+        F.sum(F.when(qcol(key).isNull(), F.col("_n"))), F.lit(0))).alias("extra_rows"), dates)
+    return keys.unionByName(total.withColumn(key, F.lit(None).cast(kind)))
 
 
 def duplicate_total(df: DataFrame, key: str) -> int:

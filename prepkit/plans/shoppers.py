@@ -63,12 +63,12 @@ def filter_expr(spark: SparkSession, base_dir: str, expression: str = "is_male =
 
 def customer_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train, validate and test shoppers as three DataFrames."""
-    return features.split_parts(customer_wrangle(spark, base_dir).persist())
+    return features.split_parts(customer_wrangle(spark, base_dir))
 
 
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age, income and score scaled with limits fitted on the training split only."""
-    prepared = customer_wrangle(spark, base_dir).persist()
+    prepared = customer_wrangle(spark, base_dir)
     model = features.fit_min_max(prepared.filter(F.col("split") == "train"), SCALED)
     return model.transform(prepared).select("customer_id", *SCALED, "is_male", "split")
 
@@ -100,7 +100,7 @@ def spending_gender_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scaled_train(spark: SparkSession, base_dir: str):
-    train = customer_wrangle(spark, base_dir).filter(F.col("split") == "train").drop("split").persist()
+    train = customer_wrangle(spark, base_dir).filter(F.col("split") == "train").drop("split")
     scaler = features.fit_min_max(train, SEGMENT_FEATURES)
     return train, scaler.transform(train), scaler
 

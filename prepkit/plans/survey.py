@@ -116,7 +116,7 @@ def value_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 15, seed: int = SAMPLE_SEED) -> DataFrame:
-    return features.sample_rows(_survey(spark, base_dir), n, seed, "Respondent").select("Respondent")
+    return features.sample_rows(_survey(spark, base_dir), n, seed, "Respondent")
 
 
 def prepare_survey(survey: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -132,7 +132,7 @@ def prepare_survey(survey: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def clean_survey(survey: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    prepared = prepare_survey(survey, seed).persist()
+    prepared = prepare_survey(survey, seed)
     return impute.knn_impute(prepared, "Age", YEAR_COLS, "Respondent").drop("imputed")
 
 
@@ -147,7 +147,7 @@ def survey_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 
 def knn_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ages filled from the nearest training answer on the three year features."""
-    prepared = prepare_survey(_survey(spark, base_dir)).persist()
+    prepared = prepare_survey(_survey(spark, base_dir))
     out = impute.knn_impute(prepared, "Age", YEAR_COLS, "Respondent")
     return out.select("Respondent", "Age", "imputed", "split")
 
