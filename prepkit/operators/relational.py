@@ -151,3 +151,12 @@ def latest_rows_per_key(df: DataFrame, key: str, date_col: str, cutoff: str | No
     """
     base = df if cutoff is None else df.filter(F.col(date_col) <= cutoff)
     return latest_per_key(base, key, date_col, ties="all")
+
+
+def count_differences(tables: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """(keys..., one count per table) of the key values that the two ``tables`` hold unequally often. A
+    NULL equals a NULL, and repeated rows count each time."""
+    (a, left), (b, right) = tables.items()
+    both = left.select(*keys, F.lit(1).alias(a), F.lit(0).alias(b)).unionByName(
+        right.select(*keys, F.lit(0).alias(a), F.lit(1).alias(b)))
+    return both.groupBy(*keys).agg(F.sum(a).alias(a), F.sum(b).alias(b)).filter(F.col(a) != F.col(b))

@@ -3,10 +3,12 @@ distribution summaries and the full cleaning pipeline with nearest-neighbour imp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepkit.operators import distributions, features, impute, missing, outliers, profile, relational
+from prepkit.operators.quantiles import exact_quantiles_long
+from prepkit.session import save_table
 from prepkit.sources.tables import read_table
 
 NUMERIC = ["Age", "Comp", "WorkWeekHrs"]
@@ -152,6 +154,30 @@ def knn_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("Respondent", "Age", "imputed", "split")
 
 
+def choice_profile(answers: DataFrame, choices: str, value: str) -> DataFrame:
+    """How often each choice of a multi-choice answer occurs, the median ``value`` of the rows that name it,
+    and the other choice most often named with it."""
+    pieces = F.transform(F.split(F.col(choices), ";"), F.trim)
+    rows = save_table(answers.select(F.array_distinct(F.filter(pieces, lambda c: c != "")).alias("all"), F.col(value).alias("value"))
+                      .filter(F.size("all") > 0), "choices")
+    named = rows.select(F.explode("all").alias("language"), "all", "value")
+    total = rows.agg(F.count(F.lit(1)).alias("_rows"))
+    counts = named.groupBy("language").agg(F.count(F.lit(1)).alias("answers"))
+    medians = exact_quantiles_long(named, ["language"], "value", [0.5]).select("language", F.col("value").alias("median"))
+    pairs = named.select("language", F.explode("all").alias("often_with")).filter("language <> often_with") \
+        .groupBy("language", "often_with").agg(F.count(F.lit(1)).alias("both_answers"))
+    most = Window.partitionBy("language").orderBy(F.col("both_answers").desc(), "often_with")
+    partner = pairs.withColumn("_at", F.row_number().over(most)).filter("_at = 1").drop("_at")
+    return counts.join(medians, "language", "left").join(partner, "language", "left").join(total, how="cross").select(
+        "language", "answers", (F.col("answers") * 100.0 / F.col("_rows")).alias("share_pct"), "median", "often_with",
+        F.coalesce("both_answers", F.lit(0)).alias("both_answers"))
+
+
+def survey_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, median pay and most frequent companion of each programming language."""
+    return choice_profile(_survey(spark, base_dir), "LanguageWorkedWith", "Comp").withColumnRenamed("median", "median_comp")
+
+
 # --- reference SQL (DuckDB) for the tests ------------------------------------------------
 
 PAY_CAPPED_SQL = """
@@ -262,3 +288,16 @@ SELECT q.attribute, q.n, q.q1, q.median, q.q3,
        count(*) FILTER (WHERE NOT (value >= lf AND value <= uf)) AS outliers
 FROM q JOIN j USING (attribute) GROUP BY q.attribute, q.n, q.q1, q.median, q.q3
 """
+
+LANGUAGE_PROFILE_SQL = """
+WITH c AS (SELECT Respondent, Comp, list_distinct(list_filter(list_transform(string_split(LanguageWorkedWith, ';'),
+                  lambda x: trim(x)), lambda x: x <> '')) AS chosen FROM dev_survey),
+n AS (SELECT *, unnest(chosen) AS language FROM c),
+p AS (SELECT n.language, m.language AS often_with, count(*) AS both_answers FROM n JOIN n m USING (Respondent)
+      WHERE n.language <> m.language GROUP BY n.language, m.language
+      QUALIFY row_number() OVER (PARTITION BY n.language ORDER BY count(*) DESC, m.language) = 1)
+SELECT language, count(*) AS answers, count(*) * 100.0::DOUBLE / (SELECT count(*) FROM c WHERE len(chosen) > 0) AS share_pct,
+       quantile_cont(Comp, 0.5) AS median_comp, any_value(often_with) AS often_with,
+       coalesce(any_value(both_answers), 0) AS both_answers
+FROM n LEFT JOIN p USING (language) GROUP BY language
+"""

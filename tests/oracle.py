@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ["properties_2017", "predictions_2017", "airconditioningtype", "architecturalstyletype", "buildingclasstype",
           "heatingorsystemtype", "propertylandusetype", "storytype", "typeconstructiontype", "mall_customers",
-          "dev_survey", "flowers"]
+          "dev_survey", "flowers", "sale_deliveries", "events", "orders", "lineitem"]
 
 
 def data_dir(sf: str) -> str:
