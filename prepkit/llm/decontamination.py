@@ -38,6 +38,8 @@ LEAST_WORDS = 5
 EDITS_PER_WORD = 0.2
 WALKS = 32
 PLACES = 3
+WALKED_WORDS = 200
+LONG_ITEM = 80  # from here on two places form a key, since each one differs more often
 SHIFTS = 5
 
 
@@ -50,12 +52,13 @@ def walk_keys(windows: np.ndarray, lengths: np.ndarray, walks: int = WALKS, plac
     sampled, factors = rng.random((walks, places)), rng.integers(1, 1 << 63, (walks, 3 * 512), np.uint64) | np.uint64(1)
     for walk in range(walks):
         at = np.zeros(n, np.int64)
-        wanted = (sampled[walk][:, None] * 2 * lengths).astype(np.int64)  # most walks end near step 2n
+        # most walks end near step 2n, and the longer they are, the further edits drive them apart
+        wanted = (sampled[walk][:, None] * 2 * np.minimum(lengths, WALKED_WORDS)).astype(np.int64)
         key = lengths.astype(np.uint64) + np.uint64(walk << 32)
         for step in range(int(wanted.max(initial=-1)) + 1):
             word = padded[rows, at]
-            for place in wanted:
-                hit = place == step
+            for i, place in enumerate(wanted):
+                hit = (place == step) & ((i < 2) | (lengths < LONG_ITEM))
                 if hit.any():
                     key = np.where(hit, (key ^ word) * np.uint64(0x9E3779B97F4A7C15) + (key >> np.uint64(29)), key)
             at = np.minimum(at + (word * factors[walk, step % factors.shape[1]] >> np.uint64(63)).astype(np.int64), lengths)

@@ -15,7 +15,6 @@ an empty table. Without any row to learn from, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ SAMPLE_PER_LANGUAGE = 1000
 PASSES = 3
 LEARNING_RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.001
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 MULTIPLIERS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
@@ -65,7 +63,7 @@ class LanguageModel:
     temperature: float = 1.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found, counts = ngram_counts(text)
         p = softmax(weigh(found, counts, self.idf) @ self.weights[found] / self.temperature)

@@ -9,8 +9,8 @@ normalised text into pieces, and each piece is projected back onto the original
 * what the character map wrote belongs to all the bytes it replaced;
 * the mark in front and the end id belong to no byte, so their span is empty.
 
-Long texts are cut before a space mark, and only if no piece of the vocabulary crosses such a
-place, so that memory stays bounded and the ids stay the same.
+Texts are cut into words before the space marks, and the ids of words met before are remembered. This is
+done only if no piece of the vocabulary crosses such a place, so the ids stay the same.
 
 Defined results: null counts as empty, and an empty text has no id but the end id; repeated rows get
 equal answers; an empty table gives an empty table; other columns of the input are not read.
@@ -22,6 +22,7 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from prepkit.sources.tables import read_table
 
 MARK = "▁"
-SLICE = 1 << 20
+WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+REMEMBERED_CHARACTERS, LONG_WORD = 8_000_000, 100
 BATCH_BYTES = 1 << 20
 
 
@@ -137,37 +139,49 @@ class PieceCodec:
                                     [p.piece for p in proto.pieces if p.type == kinds.USER_DEFINED])
         self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in proto.pieces])
         self.cuttable = not any(MARK in p.piece.lstrip(MARK) for p in proto.pieces)
+        self.known: dict[str, dict[str, list[int]]] = {"": {}, MARK: {}}
+        self.remembered = 0
         self.whole = SentencePieceProcessor(model_proto=model)
         spec = proto.normalizer_spec
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.plain = SentencePieceProcessor(model_proto=proto.SerializeToString())
 
-    def _slices(self, text: str):
-        start = 0
-        while self.cuttable and len(text) - start > SLICE:
-            cut = re.compile(f"(?<!{MARK}){MARK}").search(text, start + SLICE)
-            if not cut:
-                break
-            yield text[start : cut.start()]
-            start = cut.start()
-        yield text[start:]
+    def _ids(self, text: str) -> np.ndarray:
+        """Ids of a normalised text."""
+        if not self.cuttable:
+            return np.array(self.plain.encode(text, num_threads=1), np.int32)
+        # Usually each word has one mark in front, which need not be kept with it.
+        mark = MARK if text.startswith(MARK) and 2 * MARK not in text else ""
+        words, known = text[1:].split(MARK) if mark else WORD.findall(text), self.known[mark]
+        new = list(set(words).difference(known))
+        if new:
+            if self.remembered > REMEMBERED_CHARACTERS:
+                self.known[""].clear()
+                self.known[MARK].clear()
+                self.remembered, new = 0, list(set(words))
+            known.update(zip(new, self.plain.encode([mark + word for word in new], num_threads=1)))
+            self.remembered += sum(map(len, new))
+        ids = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+        for word in new:
+            if len(word) > LONG_WORD:
+                self.remembered -= len(word)
+                del known[word]
+        return ids
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, first byte of each, end of each) of a text, the end id last."""
-        normal, first, last = self.normalise(text)
-        ids, lengths = [], []
-        for part in self._slices(normal.decode()):
-            found = self.plain.encode(part, num_threads=1)
-            ids.append(np.array(found, np.int32))
-            lengths.append(self.lengths[ids[-1]])
-            if self.plain.unk_id() in found:  # an unknown piece is as long as what it stands for
-                surfaces = self.plain.encode(part, out_type=str, num_threads=1)
-                lengths[-1] = np.where(ids[-1] == self.plain.unk_id(), [len(s.encode()) for s in surfaces], lengths[-1])
-        ends = np.cumsum(np.concatenate(lengths))
-        size = len(text.encode())
-        return (np.append(np.concatenate(ids), np.int32(self.whole.eos_id())),
-                np.append(first[ends - np.concatenate(lengths)], size), np.append(last[ends - 1], size))
+        data, first, last = self.normalise(text)
+        normal = data.decode()
+        ids = self._ids(normal)
+        lengths, unknown = self.lengths[ids], ids == self.plain.unk_id()
+        if unknown.any():  # an unknown piece is as long as what it stands for
+            ids = np.array(self.plain.encode(normal, num_threads=1), np.int32)
+            surfaces = self.plain.encode(normal, out_type=str, num_threads=1)
+            lengths = np.where(ids == self.plain.unk_id(), [len(s.encode()) for s in surfaces], self.lengths[ids])
+        ends, size = np.cumsum(lengths), len(text.encode())
+        return (np.append(ids, np.int32(self.whole.eos_id())), np.append(first[ends - lengths], size),
+                np.append(last[ends - 1], size))
 
     def decode(self, ids: np.ndarray) -> str:
         return self.whole.decode(ids.tolist())

@@ -118,3 +118,26 @@ def test_nearest_vectors(spark):
     same = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == 1000)
     assert [v for _, v in same] == list(range(1001, 1011)) or scores[1000].max() > scores[1000, 1000] + 1e-9
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0, 10).count() == 0
+
+
+def test_changed_items_of_every_length_are_found():
+    rng = random.Random(4)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghij", k=7)) for _ in range(n)]
+
+    for length, changed in [(6, 0.16), (40, 0.18), (79, 0.18), (80, 0.18), (150, 0.18), (300, 0.18), (500, 0.18)]:
+        items = [words(length) for _ in range(60)]
+        index, texts = BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)]), []
+        for item in items:
+            copy = list(item)
+            for at in rng.sample(range(length), int(changed * length)):
+                copy[at] = words(1)[0]
+            texts.append(WordHashes()(" ".join(words(30) + copy + words(30))))
+        found = sum(text == item for text, item, *_ in index.search(texts))
+        assert found >= 54, (length, found)
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    model = language.LanguageModel(["en"], np.ones((language.FEATURES, 1)), np.ones(language.FEATURES))
+    assert model.predict("½ 12 ²") == (language.UNDETERMINED, 0.0) and model.predict("½ a")[0] == "en"

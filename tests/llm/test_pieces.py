@@ -36,11 +36,12 @@ def test_spans_cover_each_text_without_gaps(model):
         assert (starts[1:] == ends[:-1]).all()
 
 
-def test_long_texts_are_cut_without_changing_ids(model, monkeypatch):
-    codec, text = PieceCodec(model), " Grüße an  alle: 12 Äpfel," * 200
-    whole = codec.encode(text)
-    monkeypatch.setattr("prepkit.llm.pieces.SLICE", 50)
-    assert all((a == b).all() for a, b in zip(whole, codec.encode(text)))
+def test_forgotten_words_do_not_change_ids(model, monkeypatch):
+    codec, texts = PieceCodec(model), [" Grüße an  alle: 12 Äpfel," * n + "x" * 200 for n in (1, 2, 3)]
+    whole = [codec.encode(text) for text in texts]
+    monkeypatch.setattr("prepkit.llm.pieces.REMEMBERED_CHARACTERS", 10)
+    assert all((a == b).all() for text, known in zip(texts, whole) for a, b in zip(known, codec.encode(text)))
+    assert codec.encode(texts[0])[0].tolist() == codec.whole.encode(texts[0], add_eos=True)
 
 
 @pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf"])
