@@ -21,8 +21,8 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from prepkit.sources.tables import read_table
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED_CHARACTERS, LONG_WORD = 8_000_000, 100
+REMEMBERED_CHARACTERS, LONG_WORD = 12_000_000, 100
 BATCH_BYTES = 1 << 20
 
 
@@ -101,7 +101,7 @@ class Normaliser:
         for start, end, new in [*self._replacements(text), (len(text), len(text), "")]:
             same, old, new = text[at:start].encode(), len(text[start:end].encode()), new.encode()
             parts += [same, new]
-            first += [np.arange(offset, offset + len(same)), np.full(len(new), offset + len(same))]
+            first += [np.arange(offset, offset + len(same), dtype=np.int32), np.full(len(new), offset + len(same), np.int32)]
             last += [first[-2] + 1, first[-1] + old]
             offset, at = offset + len(same) + old, end
         data, first, last = np.frombuffer(b"".join(parts), np.uint8), np.concatenate(first), np.concatenate(last)
@@ -119,7 +119,7 @@ class Normaliser:
             text, first, last = text.replace(b" ", MARK.encode()), np.repeat(first, wide), np.repeat(last, wide)
         if self.spec.add_dummy_prefix:
             mark = MARK.encode() if self.spec.escape_whitespaces else b" "
-            text, origin = mark + text, np.full(len(mark), first[0])
+            text, origin = mark + text, np.full(len(mark), first[0], np.int32)
             first, last = np.concatenate([origin, first]), np.concatenate([origin, last])
         return text, first, last
 
@@ -139,7 +139,7 @@ class PieceCodec:
                                     [p.piece for p in proto.pieces if p.type == kinds.USER_DEFINED])
         self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in proto.pieces])
         self.cuttable = not any(MARK in p.piece.lstrip(MARK) for p in proto.pieces)
-        self.known: dict[str, dict[str, list[int]]] = {"": {}, MARK: {}}
+        self.known: dict[str, dict[str, bytes]] = {"": {}, MARK: {}}
         self.remembered = 0
         self.whole = SentencePieceProcessor(model_proto=model)
         spec = proto.normalizer_spec
@@ -160,9 +160,10 @@ class PieceCodec:
                 self.known[""].clear()
                 self.known[MARK].clear()
                 self.remembered, new = 0, list(set(words))
-            known.update(zip(new, self.plain.encode([mark + word for word in new], num_threads=1)))
+            found = self.plain.encode([mark + word for word in new], num_threads=1)
+            known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
             self.remembered += sum(map(len, new))
-        ids = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
         for word in new:
             if len(word) > LONG_WORD:
                 self.remembered -= len(word)
