@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
-from prepkit.operators.quantiles import exact_quantiles_long, unpivot_values
+from prepkit.operators.quantiles import exact_quantiles_long, saved_values
 from prepkit.operators.ranking import global_positions, positions_within
-from prepkit.session import save_table
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -173,14 +172,14 @@ DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tuple]:
     """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
 
-    The columns are saved once as long (attribute, value) rows: moments come from one
-    grouped aggregate and quartiles from counts per value range; only a table of
-    statistics bounded by the column count reaches the driver.
+    The columns are saved once: moments come from one grouped aggregate and quartiles from
+    counts per value range, both summed inside the tasks; only a table of statistics
+    bounded by the column count reaches the driver.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if not cols:
         return []
-    long = save_table(unpivot_values(df, cols).filter(F.col("value").isNotNull()), "values")
+    long = saved_values(df, cols)
     moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
@@ -259,7 +258,6 @@ def key_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
                       ((F.col("null_keys") == 0) & (dup == 0)).alias("is_key"))
 
 
-
 def _num_text(v) -> str | None:
     """Integers without decimals; doubles in shortest round-trip form ('3.0', '1e+20')."""
     if v is None:

@@ -100,10 +100,19 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribu
         .select(*ids, f"_kv.{attribute}", f"_kv.{value}")
 
 
+def saved_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Long (attribute, value double) rows of numeric columns, without nulls, for several passes.
+
+    The columns are saved as they are. They become rows inside the tasks of each pass, so no
+    table with a row for every cell is ever written or shuffled.
+    """
+    saved = save_table(df.select(*[qcol(c) for c in dict.fromkeys(cols)]), "columns")
+    return unpivot_values(saved, cols).filter(F.col("value").isNotNull())
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles of several numeric columns as rows (attribute, q, value, n)."""
-    values = save_table(unpivot_values(df, cols).filter(F.col("value").isNotNull()), "values")
-    return exact_quantiles_long(values, ["attribute"], "value", probs)
+    return exact_quantiles_long(saved_values(df, cols), ["attribute"], "value", probs)
 
 
 def wide_quantiles(df: DataFrame, cols: Sequence[str],
