@@ -98,6 +98,57 @@ def test_licenses_in_texts(docs):
     assert [(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs(texts)).collect()] == [(1, "MIT"), (5, "ISC")]
     a, b = (np.array(x) for x in ([1, 1, 2, 3], [1, 2, 2, 4]))
     assert licenses.dice(a, b) == 0.5
+    assert licenses.find_licenses(docs([])).count() == 0
+
+
+def scan_all_passages(text, templates):
+    """The best passage of each template by trying all; the one that shares most is kept, the rest searched again."""
+    def bigrams(words):
+        return np.array([hash(pair) for pair in zip(words, words[1:])])
+
+    words, best = text.split(), {}
+
+    def scan(low, high):
+        found = []
+        for t, (name, template) in enumerate(templates):
+            whole = bigrams(template.split())
+            passages = [(licenses.dice(bigrams(words[a : b + 1]), whole), -a, a - b) for a in range(low, high) for b in range(a + 1, high + 1)]
+            similarity, start, width = max(passages, default=(0, 0, 0))
+            if similarity >= 0.8:
+                found.append((round(similarity * (len(whole) - width) / 2), similarity, start, -t, -width))
+        if found:
+            _, similarity, start, t, width = max(found)
+            name = templates[-t][0]
+            best[name] = max(best.get(name, (0,)), (similarity, start, width + 1))
+            scan(low, -start)
+            scan(width - start, high)
+    scan(0, len(words) - 1)
+    return [(name, similarity, -start, n) for name, (similarity, start, n) in sorted(best.items())]
+
+
+def test_licenses_equal_a_scan_of_all_passages():
+    rng, found = random.Random(5), 0
+    for _ in range(60):
+        templates = [(name, " ".join(rng.choices("abcdef", k=rng.randrange(2, 12)))) for name in "xyzxy"]
+        text = " ".join([*rng.choices("abcdefgh", k=12), rng.choice(templates)[1], *rng.choices("abcdefgh", k=8), rng.choice(templates)[1]])
+        wanted = scan_all_passages(text, templates)
+        assert list(licenses.LicenseMatcher(templates)(text)) == wanted
+        found += len(wanted)
+    assert found > 60
+
+
+def test_shortened_and_resembling_licenses_inside_longer_texts(tmp_path):
+    match, around = licenses.LicenseMatcher(licenses.TEMPLATES), " ".join(f"word{i}" for i in range(200))
+    for name, text in licenses.TEMPLATES:
+        words = text.split()
+        for part in (words, words[: -(-len(words) * 3 // 4)], words[len(words) // 5 :]):
+            if len(words) > 30:
+                assert [m[0] for m in match(f"{around} {' '.join(part)} {around}")] == [name]
+    assert [m[0] for m in match("distributed under the MIT License, version 3")] == ["MIT"]
+    both = f"{licenses.TEMPLATES[8][1]} {around} {licenses.TEMPLATES[9][1]}"
+    assert [m[0] for m in match(both)] == ["GPL-2.0", "GPL-3.0"]
+    (tmp_path / "Own-1.0.txt").write_text("Anyone may use this for a good purpose.")
+    assert licenses.read_templates(str(tmp_path)) == [("Own-1.0", "Anyone may use this for a good purpose.")]
 
 
 def test_nearest_vectors(spark):
