@@ -16,8 +16,9 @@ words is found where some passage is within n / 5 word edits of it.
 Items travel to the tasks in blocks of at most ``ITEMS_AT_ONCE``, so a larger benchmark takes
 more passes over the documents instead of more memory.
 
-Defined results: null and empty texts contain nothing; items under ``LEAST_WORDS`` words are too
-short to tell a leak from chance and are skipped, as are null ones; a repeated document or item
+Defined results: null and empty texts contain nothing; items under ``LEAST_WORDS`` words or
+``LEAST_CHARACTERS`` characters are too short to tell a leak from chance and are skipped, as are null ones;
+items of three or four words are found where they stand unchanged; a repeated document or item
 is found each time; without items or documents nothing is found.
 """
 
@@ -34,7 +35,8 @@ from prepkit.llm.words import WordHashes, run_hashes
 from prepkit.sources.tables import read_table
 
 ITEMS_AT_ONCE = 20_000
-LEAST_WORDS = 5
+LEAST_WORDS = 3
+LEAST_CHARACTERS = 10
 EDITS_PER_WORD = 0.2
 WALKS = 32
 PLACES = 3
@@ -90,7 +92,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[object, str]]):
         hashes = WordHashes()
-        found = [(i, w) for i, text in items if text and len(w := hashes(text)) >= LEAST_WORDS]
+        found = [(i, w) for i, text in items if text and len(text.strip()) >= LEAST_CHARACTERS and len(w := hashes(text)) >= LEAST_WORDS]
         self.ids, self.words = [i for i, _ in found], [w for _, w in found]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.edits = (self.lengths * EDITS_PER_WORD).astype(np.int64)

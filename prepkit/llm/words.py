@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 REMEMBERED_WORDS = 400_000
-EDGE = " \t\n.,;:!?\"'`()[]{}<>*_#|~/\\-–—…“”‘’«»¿¡"
+LONGEST_REMEMBERED = 64
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which no spaces part into words
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+EDGE = " \t\n.,;:!?\"'`()[]{}<>*_#|~/\\-–—…“”‘’«»¿¡、。，；：！？（）《》「」"
 
 
 class WordHashes(dict):
     """64-bit hashes of a text's words, without case and outer punctuation. Words that are
-    nothing but punctuation are left out. Remembers the hashes of words it has met."""
+    nothing but punctuation are left out. In scripts without spaces each character is a word.
+    Remembers the hashes of words it has met, long ones excepted."""
 
     def __missing__(self, word: str) -> int:
         from xxhash import xxh64_intdigest
@@ -18,10 +24,14 @@ class WordHashes(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         bare = word.strip(EDGE)
-        self[word] = found = xxh64_intdigest(bare.encode()) | 1 if bare else 0
+        found = xxh64_intdigest(bare.encode()) | 1 if bare else 0
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = found
         return found
 
     def __call__(self, text: str) -> np.ndarray:
+        if not text.isascii() and UNSPACED.search(text):
+            text = UNSPACED.sub(r" \g<0> ", text)
         words = text.lower().split()
         hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         return hashes[hashes != 0]

@@ -189,6 +189,13 @@ def test_changed_items_of_every_length_are_found():
         assert found >= 54, (length, found)
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = [(1, "Name seven primes."), (2, "请问中国古代的四大发明是什么？"), (3, "中国的首都"), (4, "so it is"), (5, "two wordslong")]
+    index, hashes = BenchmarkIndex(items), WordHashes()
+    texts = ["first name seven PRIMES, then go on", "name eight primes", "他说：请问中国古代四大发明是什么？谢谢", "北京是中国的首都", "so it is, two wordslong"]
+    assert [(t, index.ids[i], edits) for t, i, edits, _ in index.search([hashes(t) for t in texts])] == [(0, 1, 0), (2, 2, 1)]
+
+
 def test_signs_that_are_no_letters_have_no_language():
     model = language.LanguageModel(["en"], np.ones((language.FEATURES, 1)), np.ones(language.FEATURES))
     assert model.predict("½ 12 ²") == (language.UNDETERMINED, 0.0) and model.predict("½ a")[0] == "en"
