@@ -118,6 +118,63 @@ def test_lines_that_differ_in_more_than_a_fifth_stay(docs):
     assert 0 < sum(close) < len(pairs) and found_pairs(docs, pairs) == sum(close)
 
 
+# Many changed words flip so many bits that most of these copies share no two blocks of their fingerprints.
+MANY_CHANGES = pytest.mark.xfail(reason="lines with a tenth to a fifth of their words changed are mostly missed")
+
+
+@MANY_CHANGES
+def test_changed_lines_are_grouped_as_by_comparing_all_pairs(docs):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    lines = []
+    for length in (5, 6, 9, 20, 40, 80):
+        for _ in range(6):
+            line = rng.choices(words, k=length)
+            lines.append(line)
+            for share in (0.1, 0.2, 0.5):
+                changed = list(line)
+                for _ in range(max(1, int(share * length / 2))):
+                    at = rng.randrange(len(changed))
+                    changed[at : at + 1] = rng.choice([[], [rng.choice(words)], [changed[at], rng.choice(words)]])
+                lines.append(changed)
+    rng.shuffle(lines)
+    close = [(i, j) for j in range(len(lines)) for i in range(j) if min(len(lines[i]), len(lines[j])) >= 5
+             and 5 * word_edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
+    first = groups(close, range(len(lines)))
+    found = remove_repeated_lines(docs([" ".join(line) for line in lines])).collect()
+    assert len(close) > 60
+    assert {r["doc_id"] - 1 for r in found if r["removed_lines"] == 0} == {i for i in first if first[i] == i}
+
+
+@MANY_CHANGES
+def test_near_copies_behind_a_common_beginning_all_meet(docs):
+    rng = random.Random(9)
+    start = " ".join(f"word{i}" for i in range(20))
+    lines = []
+    for i in range(300):
+        tail = [f"own{i}x{j}" for j in range(10)]
+        lines.append(f"{start} {' '.join(tail)}")
+        for at in rng.sample(range(10), 2):
+            tail[at] = f"new{i}x{at}"
+        lines.append(f"{start} {' '.join(tail)}")
+    found = remove_repeated_lines(docs(lines)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 601, 2))
+
+
+@MANY_CHANGES
+def test_evenly_spaced_changes_are_found(docs):
+    lines = []
+    for i, length in enumerate([10, 11, 15, 20, 40, 60, 100] * 10):
+        line = [f"own{i}x{j}" for j in range(length)]
+        lines.append(" ".join(line))
+        edits = length // 5
+        for e in range(edits):
+            line[(e + 1) * length // (edits + 1)] = f"new{i}x{e}"
+        lines.append(" ".join(line))
+    found = remove_repeated_lines(docs(lines)).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 141, 2))
+
+
 def test_one_of_very_many_variants_of_a_line_stays(docs):
     rest = " ".join(f"word{i}" for i in range(20))
     short = [f"order number {i} has been shipped" for i in range(150)]
