@@ -1,6 +1,7 @@
 """Profiles, cleaning rules and clusters of small tables whose whole result is known."""
 
 from collections import defaultdict
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from prepkit.operators import distributions, features, hypothesis, kmeans, missi
 from prepkit.plans import flowers as fl
 from prepkit.plans import shoppers as sh
 from prepkit.plans.property import wrangle_properties_strict
+from prepkit.session import checkpoint_dir
 
 
 def rows_of(df):
@@ -148,3 +150,11 @@ def test_sweep_labels_every_flower_for_every_k(spark, tmp_path):
     assert {k: len(c) for k, c in clusters.items()} == {k: k for k in range(2, 12)}
     assert all(sum(map(len, c.values())) == 18 for c in clusters.values())
     assert sorted(map(sorted, clusters[3].values())) == [[100 * g + i for i in range(6)] for g in range(3)]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    cluster = MagicMock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(cluster)
