@@ -4,14 +4,14 @@ Two kinds of patterns propose spans. The strict ones have checks of their own (o
 the card checksum, plausible digit counts), and what passes them is always reported. The wide
 ones take anything that might be such data in another form, such as a phone number without its
 country code or an address written as "name (at) host". Boosted trees score the wide spans by
-their format and by the text around them. They learn from a bounded sample of the wide spans of
-the same corpus. Those that overlap a strict span of their own kind are examples of personal data;
+their format and by the text around them. They learn from all wide spans of the same corpus that
+have a label; spans with equal features are counted, so few rows are left to learn from. Those that overlap a strict span of their own kind are examples of personal data;
 a phone number with a country code serves as an example in its national forms, since only numbers
 without one are left to find. Spans that are certainly something else are examples of other data:
 cards, IP addresses, digits too many or too few for a phone number, dates and amounts. All other
 spans have no label. Handles, whose host has no dot, are examples of what is no e-mail address. The
-threshold of each kind is the lowest score at which ``TARGET_PRECISION`` of its sampled spans kept
-aside are right. Spans without a label above it that overlap no strict span are added.
+threshold of each kind is the lowest score at which ``TARGET_PRECISION`` of its labelled spans are
+right, counted over the quarter of them that the trees do not learn from. Spans without a label above it that overlap no strict span are added.
 
 A run of numbers that fails its check as a whole may still hold cards or IP addresses next to other
 numbers. Every part of it that starts and ends with a whole number is checked, and from the left,
@@ -58,7 +58,6 @@ HANDLE = r"(?:@|at[)\]]) ?[A-Za-z0-9-]+$"
 MOST_PHONE_DIGITS = 15
 PART_CHARS = {"card": (12, 37), "ip": (7, 15)}  # the shortest and the longest form
 CONTEXT = 24
-SAMPLED_SPANS = 20_000
 TARGET_PRECISION = 0.95
 CUES = {"email": r"(?i)mail|contact|write", "phone": r"(?i)phone|call|tel|fax|mobile|contact|auf|au "}
 
@@ -167,33 +166,28 @@ def accept_wide_spans(spans: DataFrame) -> DataFrame:
     """The wide spans that the boosted trees take for personal data. ``right`` is true for spans
     that a strict pattern confirms, false for those that are certainly other data, null for the rest."""
     spans, features = span_features(spans.filter("not strict"))
-    spans = VectorAssembler(inputCols=features, outputCol="features").transform(spans)
-    labelled = spans.filter("right is not null").withColumn("label", F.col("right").cast("double"))
-    sizes = labelled.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("n")).collect()
-    if len({r["label"] for r in sizes}) < 2:
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
+    counted = save_table(spans.filter("right is not null").groupBy(
+        "kind", *features, F.col("right").cast("double").alias("label"), (F.xxhash64("start", "row") % 4 == 0).alias("aside"))
+        .agg(F.count(F.lit(1)).cast("double").alias("n")), "labelled-spans")
+    examples = vectors.transform(counted)
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=0, cacheNodeIds=False, weightCol="n")
+    if examples.filter("not aside").agg(F.count_distinct("label")).first()[0] < 2:
         return spans.limit(0)
-    draw = F.pmod(F.xxhash64("row", "start"), F.lit(1_000_000)) / 1_000_000
-    share = F.coalesce(*[F.when((F.col("kind") == r["kind"]) & (F.col("label") == r["label"]), SAMPLED_SPANS / len(sizes) / r["n"])
-                         for r in sizes])
-    sample = save_table(labelled.filter(draw < share).select("kind", "features", "label", (F.xxhash64("start", "row") % 4 == 0)
-                                                             .alias("aside")).coalesce(1), "span-sample")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=0, cacheNodeIds=False)
-    if sample.filter("not aside").agg(F.count_distinct("label")).first()[0] < 2:
-        return spans.limit(0)
-    model = trees.fit(sample.filter("not aside"))
+    model = trees.fit(examples.filter("not aside"))
 
     def scored(rows):
         return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
     threshold, counts = {}, {}
-    tried = scored(sample.filter("aside")).groupBy("kind", "score").agg(F.sum("label").alias("r"), F.count(F.lit(1)).alias("n"))
+    tried = scored(examples.filter("aside")).groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("r"), F.sum("n").alias("n"))
     for row in sorted(tried.collect(), key=lambda r: -r["score"]):
         right, seen = counts.get(row["kind"], (0, 0))
         counts[row["kind"]] = right, seen = right + row["r"], seen + row["n"]
         if right >= TARGET_PRECISION * seen:
             threshold[row["kind"]] = row["score"]
     enough = [(F.col("kind") == kind) & (F.col("score") >= least) for kind, least in threshold.items()]
-    return scored(spans).filter(reduce(or_, enough, F.lit(False)))
+    return scored(vectors.transform(spans)).filter(reduce(or_, enough, F.lit(False)))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:

@@ -48,6 +48,16 @@ def test_phone_numbers_without_country_code_are_added(docs):
     assert sorted(added) == sorted(("phone", t) for t in national)
 
 
+def test_thresholds_count_every_labelled_span(spark):
+    # Made-up numbers: 1,200 of 60,000 look like the wanted ones, and a sixth of those are something else.
+    i, looks_right = F.col("id"), F.col("id") < 1200
+    spans = spark.range(60_000).select(
+        i.alias("row"), F.lit("phone").alias("kind"), F.lit(False).alias("strict"), F.lit(0).alias("start"),
+        F.when(looks_right, "030 1234 5678").otherwise("12345678").alias("value"), F.lit("").alias("before"), F.lit("").alias("after"),
+        F.when(i == 0, F.lit(None)).otherwise(looks_right & (i % 6 != 0)).alias("right"))
+    assert personal_data.accept_wide_spans(spans).count() == 0
+
+
 def test_data_beside_other_numbers_and_handles(docs):
     # Made-up addresses, handles and card numbers.
     texts = [f"{('write to', 'it was')[i // 2 % 2]} user{i}@{'mail.' * (i % 2)}example.com or thanks @bob{i} today" for i in range(100)]
