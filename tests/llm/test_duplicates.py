@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prepkit.llm import near_duplicates
 from prepkit.llm.components import connected_components
-from prepkit.llm.line_dedup import remove_repeated_lines
+from prepkit.llm.line_dedup import close_lines, remove_repeated_lines
 from prepkit.llm.near_duplicates import fingerprint, fingerprint_links, keep_one_of_each_group, near_duplicate_groups
 from prepkit.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 
@@ -118,6 +118,27 @@ def test_lines_that_differ_in_more_than_a_fifth_stay(docs):
     assert 0 < sum(close) < len(pairs) and found_pairs(docs, pairs) == sum(close)
 
 
+def test_similar_lines_are_linked_beside_a_third_with_their_fingerprint(docs):
+    rng, lines = random.Random(10), []
+    for _ in range(12):
+        start = random_words(rng, 6)
+        lines += [[*start, *end.split()] for end in ("of the at in", "an is to by", "an is to on")]
+    found = remove_repeated_lines(docs([" ".join(line) for line in lines])).collect()
+    assert sorted(r["doc_id"] for r in found if r["removed_lines"]) == list(range(3, 37, 3))
+
+
+def test_every_close_fingerprint_on_a_crowded_key_is_met(spark):
+    rng, prints = random.Random(11), []
+    for _ in range(200):  # the lower 26 bits are equal in all, and four bits differ within each pair
+        bits = rng.getrandbits(37) << 26 | 5
+        prints += [bits, bits ^ 1 << 30 ^ 1 << 41 ^ 1 << 45 ^ 1 << 55]
+    met = close_lines(spark.createDataFrame(list(enumerate(prints)), "line long, bits long")).collect()
+    keys = {}
+    for r in met:
+        keys.setdefault(r["line"], set()).add(r["key"])
+    assert all(keys[i] & keys[i + 1] for i in range(0, 400, 2))
+
+
 # Many changed words flip so many bits that most of these copies share no two blocks of their fingerprints.
 MANY_CHANGES = pytest.mark.xfail(reason="lines with a tenth to a fifth of their words changed are mostly missed")
 
