@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
-from prepkit.operators.quantiles import exact_quantiles_long, saved_values
+from prepkit.operators.quantiles import exact_quantiles_long, saved_values, unpivot_values
 from prepkit.operators.ranking import global_positions, positions_within
+from prepkit.session import save_table
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -68,37 +68,37 @@ def _typed_slot(i: int, name: str, dtype) -> F.Column:
     return F.struct(F.lit(i).alias("a"), long_v.alias("l"), dbl_v.alias("d"), str_v.alias("s"))
 
 
-def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, chunk: int = 15) -> DataFrame:
+def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, saved: bool = False) -> DataFrame:
     """(attribute, n_distinct): exact distinct non-null counts of every column.
 
-    Columns are counted ``chunk`` at a time with Spark's distinct aggregate (values are
-    de-duplicated per column with partial aggregation before the shuffle, no value is
-    turned into text). With several chunks the selected columns are cached for the
-    duration of the call so the input plan runs once. Equal doubles (0.0 and -0.0) count
-    once; NaN counts as missing.
+    Columns of one type family are counted together, as short rows of column number and value, of which
+    each task passes on only different ones. The selected columns are saved first, unless ``saved`` says that
+    ``df`` is already read from files. Equal doubles (0.0 and -0.0) count once; NaN counts as missing.
     """
     cols = list(cols) if cols is not None else df.columns
     if not cols:
         return df.sparkSession.createDataFrame([], "attribute string, n_distinct bigint")
+    base = df if saved else save_table(df.select(*[qcol(c) for c in dict.fromkeys(cols)]), "columns")
+
+    def family(c: str) -> str:
+        kind = df.schema[c].dataType
+        if kind.simpleString() in ("bigint", "int", "smallint", "tinyint"):
+            return "bigint"
+        return "double" if is_float_type(kind) else kind.simpleString()
 
     def value(c: str) -> F.Column:
         col = qcol(c)
-        return F.when(~F.isnan(col), col + F.lit(0.0)) if is_float_type(df.schema[c].dataType) else col
-
-    base = df.select(*[qcol(c) for c in cols])
-    cached = len(cols) > chunk
-    if cached:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts: dict[str, int] = {}
-        for i in range(0, len(cols), chunk):
-            part = cols[i:i + chunk]
-            row = base.agg(*[F.count_distinct(value(c)).alias(f"_d{j}") for j, c in enumerate(part)]).first()
-            counts.update({c: int(row[f"_d{j}"]) for j, c in enumerate(part)})
-    finally:
-        if cached:
-            base.unpersist()
-    return df.sparkSession.createDataFrame([(c, counts[c]) for c in cols], "attribute string, n_distinct bigint")
+        return F.when(~F.isnan(col), col + F.lit(0.0)).cast("double") if is_float_type(df.schema[c].dataType) else col.cast(family(c))
+
+    families: dict[str, list[str]] = {}
+    for c in dict.fromkeys(cols):
+        families.setdefault(family(c), []).append(c)
+    counts: dict[str, int] = {}
+    for members in families.values():
+        cells = F.array(*[F.struct(F.lit(i).alias("i"), value(c).alias("v")) for i, c in enumerate(members)])
+        found = base.select(F.explode(cells).alias("cell")).select("cell.i", "cell.v").filter("v is not null").distinct()
+        counts.update({members[r["i"]]: r["n"] for r in found.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()})
+    return df.sparkSession.createDataFrame([(c, counts.get(c, 0)) for c in cols], "attribute string, n_distinct bigint")
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 12) -> DataFrame:
@@ -169,17 +169,17 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
-def describe_rows(df: DataFrame, cols: Sequence[str] | None = None) -> list[tuple]:
+def describe_rows(df: DataFrame, cols: Sequence[str] | None = None, saved: bool = False) -> list[tuple]:
     """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
 
-    The columns are saved once: moments come from one grouped aggregate and quartiles from
+    The columns are saved once, unless ``saved`` says that ``df`` is already read from files: moments come from one grouped aggregate and quartiles from
     counts per value range, both summed inside the tasks; only a table of statistics
     bounded by the column count reaches the driver.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if not cols:
         return []
-    long = saved_values(df, cols)
+    long = unpivot_values(df, cols).filter("value is not null") if saved else saved_values(df, cols)
     moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
@@ -276,15 +276,9 @@ def summarize(df: DataFrame, max_distinct: int = 10) -> DataFrame:
     most ``max_distinct`` distinct values). Every section is an aggregate whose result is
     bounded by the column count, so the profile is assembled on the driver.
     """
-    # Every section below is collected before returning, so the input is cached only for
-    # the duration of this call instead of recomputing its plan once per aggregate.
-    source = df
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = _summary_rows(df, max_distinct)
-    finally:
-        df.unpersist()
-    return source.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")
+    # Saved once for all sections; each reads only the columns that it needs.
+    rows = _summary_rows(save_table(df, "summarized"), max_distinct)
+    return df.sparkSession.createDataFrame(rows, "section string, attribute string, item string, value string")
 
 
 def _summary_rows(df: DataFrame, max_distinct: int) -> list[tuple]:
@@ -295,9 +289,9 @@ def _summary_rows(df: DataFrame, max_distinct: int) -> list[tuple]:
     for i, f in enumerate(fields):
         rows.append(("info", f.name, "data_type", f.dataType.simpleString()))
         rows.append(("info", f.name, "non_null", str(info[f"_c{i}"])))
-    distinct = {r["attribute"]: r["n_distinct"] for r in distinct_counts(df).collect()}
+    distinct = {r["attribute"]: r["n_distinct"] for r in distinct_counts(df, saved=True).collect()}
     rows += [("distinct", c, "n_distinct", str(distinct[c])) for c in df.columns]
-    for stat in describe_rows(df):
+    for stat in describe_rows(df, saved=True):
         for item, value in zip(DESCRIBE_ITEMS, stat[1:]):
             rows.append(("describe", stat[0], item, str(value) if item == "count" else _num_text(value)))
     small = [c for c in df.columns if distinct[c] <= max_distinct]

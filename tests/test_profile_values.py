@@ -65,6 +65,17 @@ def test_summary_writes_every_value_in_the_form_of_its_type(spark):
     }
 
 
+def test_summary_counts_different_values_without_caching_the_table(spark, monkeypatch):
+    df = spark.sql("""select * from values (1L, 0.0D, 1.50, true, date'2020-01-01', array('a, b')), (1L, -0.0D, 1.5, false, null, array('a', 'b')),
+                      (2L, double('nan'), 2.5, true, date'2020-01-02', null) as t(n, x, m, b, d, a)""")
+
+    def refuse(*args):
+        raise AssertionError("a cached table spills to disk")
+    monkeypatch.setattr(type(df), "persist", refuse)
+    found = {r["attribute"]: r["value"] for r in profile.summarize(df, max_distinct=0).filter("section = 'distinct'").collect()}
+    assert found == {"n": "2", "x": "1", "m": "2", "b": "2", "d": "2", "a": "2"}
+
+
 def test_equal_quartile_edges_give_the_lowest_bin(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (1.0,), (2.0,), (3.0,), (None,)], "x double")
     assert sorted(rows_of(features.quantile_bins(df, "x")), key=repr) == [(1.0, 1)] * 3 + [(2.0, 3), (3.0, 4), (None, None)]
