@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_lines
 from prepkit.llm import near_duplicates
 from prepkit.llm.components import connected_components
 from prepkit.llm.line_dedup import close_lines, remove_repeated_lines
@@ -127,6 +128,15 @@ def test_similar_lines_are_linked_beside_a_third_with_their_fingerprint(docs):
     assert sorted(r["doc_id"] for r in found if r["removed_lines"]) == list(range(3, 37, 3))
 
 
+def test_pipeline_drops_documents_that_resemble_any_earlier_line(spark, docs):
+    rng, lines = random.Random(12), []
+    for _ in range(12):
+        start = random_words(rng, 6)
+        lines += [" ".join(start) + end for end in (" of the at in", " an is to by", " an is to on")]
+    left = remove_lines(spark, docs(lines), "").collect()
+    assert sorted(r["doc_id"] for r in left) == [i for i in range(1, 37) if i % 3]
+
+
 def test_every_close_fingerprint_on_a_crowded_key_is_met(spark):
     rng, prints = random.Random(11), []
     for _ in range(200):  # the lower 26 bits are equal in all, and four bits differ within each pair
@@ -167,7 +177,6 @@ def test_changed_lines_are_grouped_as_by_comparing_all_pairs(docs):
     assert {r["doc_id"] - 1 for r in found if r["removed_lines"] == 0} == {i for i in first if first[i] == i}
 
 
-@MANY_CHANGES
 def test_near_copies_behind_a_common_beginning_all_meet(docs):
     rng = random.Random(9)
     start = " ".join(f"word{i}" for i in range(20))
@@ -182,7 +191,6 @@ def test_near_copies_behind_a_common_beginning_all_meet(docs):
     assert sorted(r["doc_id"] for r in found if r["removed_lines"] == 0) == list(range(1, 601, 2))
 
 
-@MANY_CHANGES
 def test_evenly_spaced_changes_are_found(docs):
     lines = []
     for i, length in enumerate([10, 11, 15, 20, 40, 60, 100] * 10):
