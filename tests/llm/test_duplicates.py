@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import remove_lines
 from prepkit.llm import near_duplicates
 from prepkit.llm.components import connected_components
-from prepkit.llm.line_dedup import close_lines, remove_repeated_lines
+from prepkit.llm.line_dedup import close_lines, fingerprints, remove_repeated_lines
 from prepkit.llm.near_duplicates import fingerprint, fingerprint_links, keep_one_of_each_group, near_duplicate_groups
 from prepkit.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 
@@ -137,6 +137,17 @@ def test_pipeline_drops_documents_that_resemble_any_earlier_line(spark, docs):
     assert sorted(r["doc_id"] for r in left) == [i for i in range(1, 37) if i % 3]
 
 
+def test_line_fingerprint_is_the_majority_of_word_hashes_at_any_length(spark):
+    rng = random.Random(13)
+    lines = [random_words(rng, n) for n in (1, 2, 3, 255, 256)] + [["same"] * n for n in (300, 306, 307, 511, 512, 2000)]
+    lines += [rng.choices(["abcd", "efgh", "ijkl"], k=n) for n in (306, 307, 600)] + [["\u8a9e"] * 511]
+    words = sorted({w for line in lines for w in line})
+    hashes = dict(spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w")).collect())
+    table = spark.createDataFrame([(i, 0, " ".join(line)) for i, line in enumerate(lines)], "doc long, line_no int, text string")
+    found = {r["doc"]: r["bits"] for r in fingerprints(table).collect()}
+    assert found == {i: sum(1 << b for b in range(63) if 2 * sum(hashes[w] >> b & 1 for w in line) > len(line)) for i, line in enumerate(lines)}
+
+
 def test_every_close_fingerprint_on_a_crowded_key_is_met(spark):
     rng, prints = random.Random(11), []
     for _ in range(200):  # the lower 26 bits are equal in all, and four bits differ within each pair
