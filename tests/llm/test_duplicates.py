@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import remove_lines
 from prepkit.llm import near_duplicates
 from prepkit.llm.components import connected_components
-from prepkit.llm.line_dedup import close_lines, fingerprints, remove_repeated_lines
+from prepkit.llm.line_dedup import close_lines, fingerprints, remove_repeated_lines, word_sums
 from prepkit.llm.near_duplicates import fingerprint, fingerprint_links, keep_one_of_each_group, near_duplicate_groups
 from prepkit.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 
@@ -148,6 +148,15 @@ def test_line_fingerprint_is_the_majority_of_word_hashes_at_any_length(spark):
     assert found == {i: sum(1 << b for b in range(63) if 2 * sum(hashes[w] >> b & 1 for w in line) > len(line)) for i, line in enumerate(lines)}
 
 
+def test_usual_lines_do_not_carry_the_sums_of_long_ones(spark):
+    table = spark.createDataFrame([(1, 0, "some words"), (2, 0, "word " * 600), (3, 0, "12 " * 600)], "doc long, line_no int, text string")
+    sums = word_sums(table)
+    assert len([c for c in sums.columns if c[0] == "s"]) == 9
+    assert sorted((r["doc"], r["n"]) for r in sums.collect()) == [(1, 2)] + [(2, 600)] * 3 + [(3, 0)] * 3
+    found = {r["doc"]: r for r in fingerprints(table).collect()}
+    assert len(found) == 3 and found[3]["bits"] == (found[3]["line"] & (1 << 64) - 1) >> 1
+
+
 def test_every_close_fingerprint_on_a_crowded_key_is_met(spark):
     rng, prints = random.Random(11), []
     for _ in range(200):  # the lower 26 bits are equal in all, and four bits differ within each pair
