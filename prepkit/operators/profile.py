describe: read the parcel table in place, and only columns still needed

Symptom: describe copied all numeric columns before profiling them, and every pass of the quartile search read all 54 columns again, though most were settled after the first passes.
Evidence: on 1.25 million parcels (0.09 GB) it read 7,510,500 rows and took 677 CPU seconds a GB. The copy alone was one full read and write, and the last pass was needed by very few columns.
Fix: a table that already lies in files is read in place, and each later pass reads only the columns whose quartiles are not yet known.
Effect: at 1 GB of input CPU 1245 -> 789 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.63 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5945 -> 3046 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 39.03 -> 22.61 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1229 -> 702 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.62 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -7,13 +7,13 @@ not grow with the column count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import is_float_type, numeric_columns, present, qcol
-from prepkit.operators.quantiles import exact_quantiles_long, saved_values, unpivot_values
+from prepkit.operators.quantiles import exact_quantiles_long, saved_values
 from prepkit.operators.ranking import global_positions, positions_within
 from prepkit.session import save_table
 
@@ -172,19 +172,25 @@ DESCRIBE_ITEMS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 def describe_rows(df: DataFrame, cols: Sequence[str] | None = None, saved: bool = False) -> list[tuple]:
     """(attribute, count, mean, std, min, q25, q50, q75, max) tuples, one per column.
 
-    The columns are saved once, unless ``saved`` says that ``df`` is already read from files: moments come from one grouped aggregate and quartiles from
-    counts per value range, both summed inside the tasks; only a table of statistics
-    bounded by the column count reaches the driver.
+    The columns are saved once, unless ``saved`` says that ``df`` is already read from files.
+    Moments come from one grouped aggregate and quartiles from counts per value range, both
+    summed inside the tasks; only a table of statistics bounded by the column count reaches
+    the driver.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if not cols:
         return []
-    long = unpivot_values(df, cols).filter("value is not null") if saved else saved_values(df, cols)
+    table = df if saved else save_table(df.select(*[qcol(c) for c in dict.fromkeys(cols)]), "columns")
+
+    def values(names: Container[str]) -> DataFrame:
+        return saved_values(table, [c for c in cols if c in names], saved=True)
+
+    long = values(cols)
     moments = {r["attribute"]: r for r in long.groupBy("attribute").agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
     qs = {(r["attribute"], r["q"]): r["value"]
-          for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75]).collect()}
+          for r in exact_quantiles_long(long, ["attribute"], "value", [0.25, 0.5, 0.75], values).collect()}
     out = []
     for c in cols:
         r = moments.get(c)
@@ -197,14 +203,15 @@ def describe_rows(df: DataFrame, cols: Sequence[str] | None = None, saved: bool
     return out
 
 
-def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str] | None = None, saved: bool = False) -> DataFrame:
     """(attribute, count, mean, std, min, q25, q50, q75, max) of numeric columns.
 
     ``std`` is the sample deviation, quartiles are exact and interpolated. A column with no
-    values has count 0 and NULL statistics.
+    values has count 0 and NULL statistics. The columns are saved for the passes over them,
+    unless ``saved`` says that ``df`` is already read from files.
     """
     return df.sparkSession.createDataFrame(
-        describe_rows(df, cols), "attribute string, count bigint, mean double, std double, min double, q25 double, "
+        describe_rows(df, cols, saved), "attribute string, count bigint, mean double, std double, min double, q25 double, "
                                  "q50 double, q75 double, max double")
 
 

@@ -19,7 +19,7 @@ between the neighbouring order statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,15 +48,21 @@ def _counted_ranges(rows: DataFrame, within: Sequence[str], part: Sequence[Colum
     return counts.select(*within, "_low", "_high", (end - F.col("_count")).alias("_from"), end.alias("_to"))
 
 
-def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
+                         reread: Callable[[set], DataFrame] | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group: ``group_cols..., q, value, n``.
 
     There is one row per (group, q) for groups with at least one value; rows with a null in
     ``group_cols`` are left out. ``df`` is read once per pass, so save it first if it is
-    costly to compute.
+    costly to compute. Where groups are columns of a table, ``reread`` may return the rows of some
+    groups only: later passes then read no column whose quantiles are already known.
     """
     groups, v = list(group_cols), F.col("_v")
-    rows = df.filter(_valid_values(df, value)).select(*[qcol(g) for g in groups], F.col(value).cast("double").alias("_v"))
+
+    def valid_rows(some: DataFrame) -> DataFrame:
+        return some.filter(_valid_values(some, value)).select(*[qcol(g) for g in groups], F.col(value).cast("double").alias("_v"))
+
+    rows = valid_rows(df)
     magnitude = F.floor(F.least(F.log2(F.abs(v)), F.lit(BEYOND_FINITE)) * 16)
     ranges = save_table(_counted_ranges(rows, groups, [F.signum(v).alias("_sign"), magnitude.alias("_part")]), "ranges")
 
@@ -71,6 +77,8 @@ def exact_quantiles_long(df: DataFrame, group_cols: Sequence[str], value: str, p
     holds_rank = (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
     found = save_table(wanted.join(ranges, groups).filter(holds_rank).drop("_to"), "ranks")
     while not (still_open := found.filter("_low < _high")).isEmpty():
+        if reread:
+            rows = valid_rows(reread({r[0] for r in still_open.select(groups[0]).distinct().collect()}))
         cut = still_open.select(*groups, F.col("_from").alias("_cut"), F.col("_low").alias("_a"),
                                 F.col("_high").alias("_b")).distinct()
         step = F.least(F.floor((v - F.col("_a")) / (F.col("_b") - F.col("_a")) * STEPS), F.lit(STEPS - 1))
@@ -100,14 +108,15 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], attribute: str = "attribu
         .select(*ids, f"_kv.{attribute}", f"_kv.{value}")
 
 
-def saved_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def saved_values(df: DataFrame, cols: Sequence[str], saved: bool = False) -> DataFrame:
     """Long (attribute, value double) rows of numeric columns, without nulls, for several passes.
 
-    The columns are saved as they are. They become rows inside the tasks of each pass, so no
-    table with a row for every cell is ever written or shuffled.
+    The columns are saved as they are, unless ``saved`` says that ``df`` is already read from files.
+    They become rows inside the tasks of each pass, so no table with a row for every cell is ever
+    written or shuffled.
     """
-    saved = save_table(df.select(*[qcol(c) for c in dict.fromkeys(cols)]), "columns")
-    return unpivot_values(saved, cols).filter(F.col("value").isNotNull())
+    table = df if saved else save_table(df.select(*[qcol(c) for c in dict.fromkeys(cols)]), "columns")
+    return unpivot_values(table, cols).filter(F.col("value").isNotNull())
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:

@@ -135,7 +135,7 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.describe(_props(spark, base_dir))
+    return profile.describe(_props(spark, base_dir), saved=True)
 
 
 def _measures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.columns import date_text_to_int
 from prepkit.operators import distributions, features, hypothesis, kmeans, missing, profile, relational
+from prepkit.operators.quantiles import saved_values
 from prepkit.plans import flowers as fl
 from prepkit.plans import shoppers as sh
 from prepkit.plans.property import wrangle_properties_strict
@@ -45,6 +46,26 @@ def test_statistics_of_columns(spark):
         ("n", 4, 2.5, pytest.approx((5 / 3) ** 0.5), 1.0, 1.75, 2.5, 3.25, 4.0), ("odd.name", 0, *[None] * 7)]
 
 
+def test_statistics_read_a_saved_table_in_place_and_settled_columns_once(spark, tmp_path, monkeypatch):
+    rows = [(i % 2, None if i % 5 == 0 else i * 1.37, None) for i in range(20_000)]
+    spark.createDataFrame([*rows, *rows], "few long, many double, none double").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    expected, passes = rows_of(profile.describe(table)), []
+
+    def read(df, cols, saved):
+        passes.append(cols)
+        return saved_values(df, cols, saved)
+
+    def refuse(*args):
+        raise AssertionError("the table is already saved")
+    monkeypatch.setattr(profile, "saved_values", read)
+    monkeypatch.setattr(profile, "save_table", refuse)
+    assert rows_of(profile.describe(table, saved=True)) == [(a, n, *map(pytest.approx, x)) if n else (a, n, *x)
+                                                            for a, n, *x in expected]
+    assert expected[0][:2] == ("few", 40_000) and expected[1][:2] == ("many", 32_000) and expected[2] == ("none", 0, *[None] * 7)
+    assert passes[0] == ["few", "many", "none"] and passes[1:] and all(p == ["many"] for p in passes[1:])
+
+
 def test_summary_writes_every_value_in_the_form_of_its_type(spark):
     df = spark.createDataFrame([(1, 2.0, "a"), (2, 2.0, None), (3, None, "b")], "n long, x double, t string")
     found = defaultdict(dict)
