overlapping_orders: enter long orders into fewer, longer stretches of time

Symptom: overlapping_orders shuffled many times more than it reads, since an order was copied into every 30-day stretch in which it was open. Orders and ship dates were also shuffled and joined twice.
Evidence: 117,355 open orders became 4,167,677 rows before the join: 53 of 62 MB shuffled. 63 MB were read back, at 575 CPU seconds a GB.
Fix: an order that covers more than eight stretches goes into stretches eight times as long. The open orders are saved once, and both sides of the join read them from there.
Effect: at 1 GB of input CPU 731 -> 367 s, shuffle 6.65 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.53 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3774 -> 1432 s, shuffle 40.81 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.32 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 713 -> 537 MB.

@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepkit.session import save_table
+
 BUCKET_DAYS = 30
+# A row that lasts longer than so many stretches is entered into stretches so many times as long.
+MOST_STRETCHES = 8
 
 
 def previous_dates(left: DataFrame, right: DataFrame, key: str, date: str, name: str) -> DataFrame:
@@ -23,24 +27,40 @@ def previous_dates(left: DataFrame, right: DataFrame, key: str, date: str, name:
         .select(key, date, name)
 
 
+def stretch_level(seconds: Column, days: int = BUCKET_DAYS) -> Column:
+    """The level of the stretches into which a row that lasts ``seconds`` is entered. Those of level 0 last
+    ``days`` days, those of each further level ``MOST_STRETCHES`` times as long as the ones before."""
+    # The logarithm of no duration is null, which greatest() leaves out.
+    return F.greatest(F.lit(0), F.ceil(F.log(float(MOST_STRETCHES), seconds / (days * 86_400))) - 1).cast("int")
+
+
 def overlapping_pairs(spans: DataFrame, key: str, id_col: str, start: str, end: str, days: int = BUCKET_DAYS) -> DataFrame:
     """(key, first, second, start, end) of every two rows of a key that share a moment, borders included.
 
     The row that starts later starts within the other. So the earlier row is entered into all stretches of
-    ``days`` days that it covers and the later one only into that of its start, where they meet exactly once.
+    time that it covers and the later one only into that of its start, where they meet exactly once.
+
+    Stretches last ``days`` days, and longer for longer rows, so no row covers more than a few of them. The
+    later row is entered once for each level of stretches in use; these are one or two for rows of similar
+    length, and few for any. The valid rows are saved, since both sides and the list of levels need them.
     """
-    width = days * 86_400
-    valid = spans.filter(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
+    def seconds(moment: str) -> Column:
+        return F.unix_seconds(F.col(moment).cast("timestamp"))
 
     def bucket(moment: str) -> Column:
-        return F.floor(F.unix_seconds(F.col(moment).cast("timestamp")) / width)
+        return F.floor(seconds(moment) / (days * 86_400 * F.pow(F.lit(MOST_STRETCHES), F.col("_level"))))
+
+    valid = save_table(spans.filter(F.col(key).isNotNull() & (F.col(start) <= F.col(end))).select(
+        key, id_col, start, end, stretch_level(seconds(end) - seconds(start), days).alias("_level")), "spans")
+    levels = F.array(*[F.lit(r["_level"]) for r in valid.select("_level").distinct().collect()]).cast("array<int>")
 
     earlier = valid.select(F.col(key), F.col(id_col).alias("_a"), F.col(start).alias("_start"), F.col(end).alias("_end"),
-                           F.explode(F.sequence(bucket(start), bucket(end))).alias("_bucket"))
-    later = valid.select(F.col(key), F.col(id_col).alias("_b"), F.col(start).alias("_begins"), F.col(end).alias("_ends"),
-                         bucket(start).alias("_bucket"))
+                           "_level", F.explode(F.sequence(bucket(start), bucket(end))).alias("_bucket"))
+    later = valid.drop("_level").withColumn("_level", F.explode(levels)).select(
+        F.col(key), F.col(id_col).alias("_b"), F.col(start).alias("_begins"), F.col(end).alias("_ends"),
+        "_level", bucket(start).alias("_bucket"))
     order = (F.col("_start") < F.col("_begins")) | ((F.col("_start") == F.col("_begins")) & (F.col("_a") < F.col("_b")))
-    return earlier.join(later, [key, "_bucket"]).filter((F.col("_begins") <= F.col("_end")) & order).select(
+    return earlier.join(later, [key, "_level", "_bucket"]).filter((F.col("_begins") <= F.col("_end")) & order).select(
         key, F.least("_a", "_b").alias("first"), F.greatest("_a", "_b").alias("second"),
         F.col("_begins").alias("start"), F.least("_end", "_ends").alias("end"))
 

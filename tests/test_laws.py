@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from prepkit.operators import distributions, features, hypothesis, impute, kmeans, profile
 from prepkit.operators.ranking import average_ranks, global_positions
+from prepkit.operators.timelines import MOST_STRETCHES, overlapping_pairs, stretch_level
 
 
 def test_split_exact_sizes_and_partition_independent(spark):
@@ -134,3 +135,26 @@ def test_joint_distribution_marginals_sum_to_rows(spark):
     assert {r["g"]: r["n"] for r in cells.collect()} == {0: 150, 1: 150}
     xm = out.filter("y_bin IS NULL").groupBy("g").agg(F.sum("count").alias("n"))
     assert {r["g"]: r["n"] for r in xm.collect()} == {0: 150, 1: 150}
+
+
+def test_a_long_row_covers_few_stretches_of_time(spark):
+    lasting = spark.range(38).select(F.pow(F.lit(2.0), F.col("id")).alias("s")).unionByName(spark.range(1).select(F.lit(0.0).alias("s")))
+    found = lasting.select("s", stretch_level(F.col("s")).alias("level")).collect()
+    month = 30 * 86_400
+    assert max(r["s"] / (month * MOST_STRETCHES ** r["level"]) for r in found) <= MOST_STRETCHES
+    assert all(r["level"] == 0 for r in found if r["s"] <= MOST_STRETCHES * month)
+
+
+def test_overlapping_rows_of_any_length_match_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    begins = pd.Timestamp("2001-01-01") + pd.to_timedelta(rng.integers(0, 3_000, 240), "D")
+    ends = begins + pd.to_timedelta(rng.choice([0, 1, 45, 250, 2_000, 20_000, -3], 240), "D")
+    keys = [None if i % 17 == 0 else 1 if i % 3 else i % 7 for i in range(240)]
+    rows = [(k, i, a.to_pydatetime(), None if i % 19 == 0 else b.to_pydatetime()) for i, (k, a, b) in enumerate(zip(keys, begins, ends))]
+    rows += rows[:20]
+    spans = spark.createDataFrame(rows, "k long, id long, a timestamp_ntz, b timestamp_ntz")
+    expected = sorted((x[0], x[1], y[1], max(x[2], y[2]), min(x[3], y[3])) for x in rows for y in rows
+                      if x[0] is not None and x[0] == y[0] and x[1] < y[1] and x[3] and y[3]
+                      and x[2] <= x[3] and y[2] <= y[3] and x[2] <= y[3] and y[2] <= x[3])
+    assert sorted(map(tuple, overlapping_pairs(spans, "k", "id", "a", "b").collect())) == expected and expected
+    assert overlapping_pairs(spans.filter("k = 99"), "k", "id", "a", "b").count() == 0
